@@ -69,6 +69,32 @@ def parse_song_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def stage_events_with_quarantine(
+    wh: Warehouse, folder: str, relative_to: str | None = None, mode: str = "append"
+) -> DataFrame:
+    """Stage valid activity-log lines and set every invalid line aside with its reason.
+
+    Valid lines are appended to staging_events; invalid ones (not an object, a
+    value that does not convert, a string over 256 bytes) go to
+    ``staging_events_quarantine``.  Blank lines go to neither.  Returns the
+    quarantined lines of this load.
+    """
+    from pyspark import StorageLevel
+    from pyspark.sql import functions as F
+
+    from starload.sources.json_load import ERROR
+
+    parsed = parse_log_lines(read_json_lines(wh.spark, folder, relative_to)).persist(StorageLevel.MEMORY_AND_DISK)
+    good = parsed.where(F.col(ERROR).isNull()).select(*schemas.STAGING_EVENTS.columns)
+    bad = parsed.where(F.col(ERROR).isNotNull()).select(
+        "file_path", "line_no", F.col(f"{ERROR}.reason").alias("reason"), F.col(f"{ERROR}.column_name").alias("column_name")
+    )
+    _stage(wh, "staging_events", good, mode)
+    wh.append("staging_events_quarantine", bad)
+    parsed.unpersist()
+    return bad
+
+
 def stage_events(
     wh: Warehouse, folder: str, relative_to: str | None = None, mode: str = "append"
 ) -> None:
@@ -98,10 +124,22 @@ def stage_songs(
     Raises ``LoadError`` (staging unchanged) when ``max_errors`` or more
     records are bad.
     """
+    from pyspark.sql import functions as F
+
+    from starload.sources.json_load import ERROR
+
     lines = read_json_lines(wh.spark, folder, relative_to)
     parsed = parse_song_lines(lines)
     result = apply_error_budget(parsed, schemas.STAGING_SONGS.columns, max_errors)
-    report = SongLoad(result.bad_records, result.failed, result.rejects)
+    rejects = result.rejects.select(
+        "file_path",
+        F.col("record_no").cast("int"),
+        F.col(f"{ERROR}.reason").alias("reason"),
+        F.col(f"{ERROR}.column_name").alias("column_name"),
+        F.lit(result.failed).alias("load_failed"),
+    )
+    wh.append("staging_songs_rejects", rejects)
+    report = SongLoad(result.bad_records, result.failed, wh.table("staging_songs_rejects"))
     if result.failed:
         raise LoadError(f"song load: {result.bad_records} bad records, budget {max_errors}")
     _stage(wh, "staging_songs", result.good, mode)
@@ -160,6 +198,24 @@ def load_table(wh: Warehouse, name: str) -> int:
     return wh.count(name) - before
 
 
+def append_new(wh: Warehouse, name: str) -> DataFrame:
+    """Append the new rows of one star table and return exactly the rows appended.
+
+    The rows are materialised (checkpointed) before the append, because
+    evaluating the builder again afterwards would compare against the filled
+    target and find nothing new.
+    """
+    from starload.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(wh.spark)
+    rows = wh.conform(name, LOADS[name](wh))
+    from starload.operators.guards import require_not_null
+
+    rows = require_not_null(rows, wh.spec(name).required, table=name).checkpoint(eager=True)
+    wh.append(name, rows)
+    return rows
+
+
 def populate(wh: Warehouse, tables: Sequence[str] = tuple(LOADS)) -> dict[str, int]:
     """Run the table loads in order, stopping at the first failure (which propagates)."""
     return {name: load_table(wh, name) for name in tables}

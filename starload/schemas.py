@@ -124,3 +124,14 @@ LOG_JSON_PATHS = tuple(f"$['{key}']" for key in LOG_JSON_KEYS)
 MAX_STRING_BYTES = 256
 # Bad song records the song load may skip before it fails.
 SONG_ERROR_BUDGET = 250
+
+# Side tables of the loads: lines and records that were set aside, with where and why.
+EVENT_QUARANTINE = TableSpec(
+    "staging_events_quarantine",
+    _struct("file_path string, line_no bigint, reason string, column_name string"),
+)
+SONG_REJECTS = TableSpec(
+    "staging_songs_rejects",
+    _struct("file_path string, record_no int, reason string, column_name string, load_failed boolean"),
+)
+SIDE_TABLES = (EVENT_QUARANTINE, SONG_REJECTS)

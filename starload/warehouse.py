@@ -31,11 +31,13 @@ class Warehouse:
         root: str,
         database: str = "starload",
         specs: Sequence[TableSpec] = schemas.ALL_TABLES,
+        side_tables: Sequence[TableSpec] = schemas.SIDE_TABLES,
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
         self.specs = {spec.name: spec for spec in specs}
+        self.side = {spec.name: spec for spec in side_tables}
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_catalog'"
         )
@@ -48,7 +50,7 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def spec(self, name: str) -> TableSpec:
-        return self.specs[name]
+        return self.specs[name] if name in self.specs else self.side[name]
 
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(name, self.database)
@@ -116,6 +118,17 @@ class Warehouse:
         rows.write.insertInto(self.qualified(name), overwrite=overwrite)
         self.spark.catalog.refreshTable(self.qualified(name))
 
+    def replace(self, name: str, df: DataFrame) -> None:
+        """Overwrite a table with rows computed from (possibly) itself.
+
+        The rows are checkpointed to the shared folder first, since a table
+        cannot be overwritten by a query that still reads it.
+        """
+        from starload.session import ensure_checkpoint_dir
+
+        ensure_checkpoint_dir(self.spark)
+        self.overwrite(name, df.checkpoint(eager=True))
+
     def count(self, name: str) -> int:
         return self.table(name).count()
 
