@@ -315,3 +315,159 @@ def sampled_plays_by_level(spark: SparkSession, folder: str) -> DataFrame:
     """Stratified sample of plays: 1% of free plays and 5% of paid plays, fixed seed."""
     return sampled_plays_by_level_of(listen_events(spark, folder))
 
+
+
+# Reference SQL (DuckDB dialect) over views named after the input tables; each states
+# what its job returns and is compared with the job in the tests.
+_DAY = "(DATE '1970-01-01' + CAST(floor(ts / 86400000.0) AS INTEGER))"
+_PLAYS_DISTINCT = "(SELECT DISTINCT * FROM listen_events WHERE page = 'NextSong')"
+
+DAILY_ACTIVE_USERS_SQL = f"""
+SELECT {_DAY} AS day,
+       count(DISTINCT user_id) AS active_users,
+       count(DISTINCT CASE WHEN page = 'NextSong' THEN user_id END) AS listeners,
+       count(DISTINCT CASE WHEN page = 'NextSong' AND level = 'paid' THEN user_id END) AS paid_listeners,
+       count(*) FILTER (WHERE user_id IS NULL) AS anonymous_events
+FROM listen_events WHERE ts IS NOT NULL GROUP BY 1
+"""
+
+PAID_PLAY_SHARE_BY_DAY_SQL = f"""
+SELECT {_DAY} AS day, count(*) AS plays,
+       count(*) FILTER (WHERE level = 'paid') AS paid_plays,
+       count(*) FILTER (WHERE level = 'free') AS free_plays,
+       (count(*) FILTER (WHERE level = 'paid'))::DOUBLE / count(*) AS paid_share
+FROM {_PLAYS_DISTINCT} WHERE ts IS NOT NULL GROUP BY 1
+"""
+
+PLAYS_BY_STATE_SQL = f"""
+SELECT CASE WHEN strpos(location, ', ') > 0
+            THEN trim(split_part(regexp_extract(location, '.*, (.*)$', 1), '-', 1)) END AS state,
+       count(*) AS plays, count(DISTINCT user_id) AS listeners
+FROM {_PLAYS_DISTINCT} GROUP BY 1
+"""
+
+PLATFORM_SHARE_SQL = f"""
+WITH p AS (
+  SELECT user_id, CASE WHEN user_agent IS NULL THEN 'unknown'
+    WHEN strpos(user_agent, 'iPhone') > 0 OR strpos(user_agent, 'iPad') > 0 THEN 'ios'
+    WHEN strpos(user_agent, 'Android') > 0 THEN 'android'
+    WHEN strpos(user_agent, 'Windows') > 0 THEN 'windows'
+    WHEN strpos(user_agent, 'Macintosh') > 0 THEN 'mac'
+    WHEN strpos(user_agent, 'Linux') > 0 OR strpos(user_agent, 'X11') > 0 THEN 'linux'
+    ELSE 'other' END AS platform
+  FROM {_PLAYS_DISTINCT})
+SELECT platform, count(*) AS plays, count(DISTINCT user_id) AS listeners,
+       count(*)::DOUBLE / (SELECT count(*) FROM p) AS play_share
+FROM p GROUP BY 1
+"""
+
+PLAYS_BY_WEEKDAY_HOUR_SQL = f"""
+SELECT CAST(dayofweek(DATE '1970-01-01' + CAST(floor((ts // 1000) / 86400.0) AS INTEGER)) AS INTEGER) AS weekday,
+       CAST(((ts // 1000) % 86400) // 3600 AS INTEGER) AS hour,
+       count(*) AS plays, count(DISTINCT user_id) AS listeners
+FROM {_PLAYS_DISTINCT} WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
+TOP_SONGS_SQL = f"""
+SELECT * FROM (
+  SELECT song, artist, count(*) AS plays, count(DISTINCT user_id) AS listeners,
+         CAST(rank() OVER (ORDER BY count(*) DESC) AS INTEGER) AS rank
+  FROM {_PLAYS_DISTINCT} WHERE song IS NOT NULL AND artist IS NOT NULL GROUP BY 1, 2)
+WHERE rank <= 10
+"""
+
+TOP_ARTISTS_BY_WEEK_SQL = f"""
+SELECT * FROM (
+  SELECT {_DAY} - CAST(isodow({_DAY}) - 1 AS INTEGER) AS week_start, artist,
+         count(*) AS plays, count(DISTINCT user_id) AS listeners,
+         CAST(rank() OVER (PARTITION BY {_DAY} - CAST(isodow({_DAY}) - 1 AS INTEGER) ORDER BY count(*) DESC) AS INTEGER) AS rank
+  FROM {_PLAYS_DISTINCT} WHERE artist IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2)
+WHERE rank <= 5
+"""
+
+REPEAT_LISTENS_SQL = f"""
+SELECT user_id, song, artist, count(*) AS plays, min(ts) AS first_ts, max(ts) AS last_ts,
+       count(DISTINCT {_DAY}) AS days_active
+FROM {_PLAYS_DISTINCT}
+WHERE user_id IS NOT NULL AND song IS NOT NULL AND artist IS NOT NULL
+GROUP BY 1, 2, 3 HAVING count(*) >= 5
+"""
+
+LISTENING_SECONDS_BY_USER_MONTH_SQL = f"""
+SELECT user_id, CAST(date_trunc('month', {_DAY}) AS DATE) AS month, count(*) AS plays,
+       sum(length) AS seconds,
+       coalesce(sum(length) FILTER (WHERE level = 'paid'), 0.0) AS paid_seconds,
+       coalesce(sum(length) FILTER (WHERE level = 'free'), 0.0) AS free_seconds
+FROM {_PLAYS_DISTINCT}
+WHERE user_id IS NOT NULL AND ts IS NOT NULL AND length IS NOT NULL GROUP BY 1, 2
+"""
+
+DAILY_USER_ACTIVITY_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM listen_events WHERE user_id IS NOT NULL AND ts IS NOT NULL)
+SELECT user_id, {_DAY} AS day, count(*) AS events,
+       count(*) FILTER (WHERE page = 'NextSong') AS plays,
+       count(DISTINCT session_id) AS sessions, min(ts) AS first_ts, max(ts) AS last_ts,
+       arg_max(level, (ts, level = 'paid', level)) FILTER (WHERE level IS NOT NULL) AS end_level
+FROM r GROUP BY 1, 2
+"""
+
+SESSION_SUMMARY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM listen_events
+           WHERE user_id IS NOT NULL AND session_id IS NOT NULL AND ts IS NOT NULL),
+last AS (SELECT user_id, session_id, level,
+                row_number() OVER (PARTITION BY user_id, session_id
+                                   ORDER BY ts DESC, (level = 'paid') DESC NULLS LAST, level DESC NULLS LAST) AS rn
+         FROM r)
+SELECT r.user_id, r.session_id, min(ts) AS start_ts, max(ts) AS end_ts, max(ts) - min(ts) AS duration_ms,
+       count(*) AS events, count(*) FILTER (WHERE page = 'NextSong') AS plays,
+       count(DISTINCT CASE WHEN page = 'NextSong' AND song IS NOT NULL AND artist IS NOT NULL
+                           THEN (song, artist) END) AS distinct_songs,
+       any_value(l.level) AS last_level
+FROM r JOIN (SELECT * FROM last WHERE rn = 1) l USING (user_id, session_id)
+GROUP BY 1, 2
+"""
+
+CHURNED_USERS_SQL = """
+WITH k AS (SELECT * FROM listen_events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+c AS (SELECT user_id, min(ts) AS churn_ts FROM k WHERE page = 'Cancellation Confirmation' GROUP BY 1),
+d AS (SELECT DISTINCT * FROM k)
+SELECT c.user_id, c.churn_ts, min(d.ts) AS first_ts,
+       count(*) FILTER (WHERE d.page = 'NextSong' AND d.ts < c.churn_ts) AS plays_before,
+       arg_max(d.level, (d.level = 'paid', d.level)) FILTER (WHERE d.ts = c.churn_ts) AS level_at_churn
+FROM c JOIN d USING (user_id) GROUP BY 1, 2
+"""
+
+UPGRADE_FUNNEL_SQL = """
+WITH u AS (
+  SELECT user_id,
+         min(ts) FILTER (WHERE page = 'Upgrade') AS up, max(ts) FILTER (WHERE page = 'Submit Upgrade') AS up_done,
+         min(ts) FILTER (WHERE page = 'Downgrade') AS down, max(ts) FILTER (WHERE page = 'Submit Downgrade') AS down_done
+  FROM listen_events WHERE user_id IS NOT NULL AND ts IS NOT NULL GROUP BY 1)
+SELECT 'upgrade' AS funnel, count(up) AS entered, count(*) FILTER (WHERE up_done >= up) AS converted,
+       CASE WHEN count(up) > 0 THEN (count(*) FILTER (WHERE up_done >= up))::DOUBLE / count(up) END AS rate FROM u
+UNION ALL
+SELECT 'downgrade', count(down), count(*) FILTER (WHERE down_done >= down),
+       CASE WHEN count(down) > 0 THEN (count(*) FILTER (WHERE down_done >= down))::DOUBLE / count(down) END FROM u
+"""
+
+USER_FIRST_SEEN_SQL = """
+WITH k AS (SELECT * FROM listen_events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+f AS (SELECT user_id, min(ts) AS first_ts,
+             min(CAST(trunc(TRY_CAST(trim(registration) AS DECIMAL(38, 6))) AS BIGINT)) AS registration_ms
+      FROM k GROUP BY 1),
+l AS (SELECT k.user_id, arg_min(k.level, (CASE WHEN k.level = 'paid' THEN 0 WHEN k.level IS NOT NULL THEN 1 ELSE 2 END, k.level)) AS first_level
+      FROM k JOIN f ON k.user_id = f.user_id AND k.ts = f.first_ts GROUP BY 1)
+SELECT f.user_id, f.first_ts, l.first_level, f.registration_ms,
+       CAST(trunc((f.first_ts - f.registration_ms) / 86400000.0) AS BIGINT) AS days_to_first
+FROM f JOIN l USING (user_id)
+"""
+
+WEEKLY_RETENTION_COHORTS_SQL = f"""
+WITH w AS (SELECT DISTINCT user_id, {_DAY} - CAST(isodow({_DAY}) - 1 AS INTEGER) AS week
+           FROM listen_events WHERE page = 'NextSong' AND user_id IS NOT NULL AND ts IS NOT NULL),
+c AS (SELECT user_id, min(week) AS cohort_week FROM w GROUP BY 1),
+s AS (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY 1)
+SELECT c.cohort_week, CAST((w.week - c.cohort_week) // 7 AS INTEGER) AS week_offset,
+       count(*) AS active_users, any_value(s.cohort_size) AS cohort_size
+FROM w JOIN c USING (user_id) JOIN s USING (cohort_week) GROUP BY 1, 2
+"""

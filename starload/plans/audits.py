@@ -240,3 +240,93 @@ def artist_monthly_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Plays, paid plays and listeners per artist and calendar month, from the loaded fact."""
     t = loaded_tables(spark, folder)
     return artist_monthly_plays_of(t["songplays"], t["artists"])
+
+
+# Reference SQL (DuckDB dialect) over views named after the input tables.
+_DAY = "(DATE '1970-01-01' + CAST(floor(ts / 86400000.0) AS INTEGER))"
+_ALL = ", ".join(EVENT_COLUMNS)
+
+DUPLICATE_EVENT_ROWS_SQL = f"""
+SELECT {_ALL}, count(*) AS copies FROM listen_events GROUP BY ALL HAVING count(*) >= 2
+"""
+
+DEDUPE_LISTEN_EVENTS_SQL = "SELECT DISTINCT * FROM listen_events"
+
+EVENTS_BY_DAY_LAYOUT_SQL = f"SELECT {_DAY} AS event_date, count(*) AS rows FROM listen_events GROUP BY 1"
+
+DUPLICATE_KEY_AUDIT_SQL = """
+SELECT 'songplays' AS table_name, CAST(songplay_id AS VARCHAR) AS key_value, count(*) AS n_rows,
+       count(DISTINCT (songplay_id, start_time, user_id, level, song_id, artist_id, session_id, location, user_agent)) AS n_variants
+FROM prior_songplays WHERE songplay_id IS NOT NULL GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'users', CAST(user_id AS VARCHAR), count(*), count(DISTINCT (user_id, first_name, last_name, gender, level))
+FROM prior_users WHERE user_id IS NOT NULL GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'songs', song_id, count(*), count(DISTINCT (song_id, title, artist_id, year, duration))
+FROM prior_songs WHERE song_id IS NOT NULL GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'artists', artist_id, count(*), count(DISTINCT (artist_id, name, location, latitude, longitude))
+FROM prior_artists WHERE artist_id IS NOT NULL GROUP BY 2 HAVING count(*) > 1
+"""
+
+ORPHAN_FACT_KEYS_SQL = """
+SELECT songplay_id, 'user_id' AS key_name, CAST(user_id AS VARCHAR) AS key_value FROM prior_songplays f
+WHERE NOT EXISTS (SELECT 1 FROM prior_users d WHERE d.user_id = f.user_id)
+UNION ALL
+SELECT songplay_id, 'song_id', song_id FROM prior_songplays f
+WHERE NOT EXISTS (SELECT 1 FROM prior_songs d WHERE d.song_id = f.song_id)
+UNION ALL
+SELECT songplay_id, 'artist_id', artist_id FROM prior_songplays f
+WHERE NOT EXISTS (SELECT 1 FROM prior_artists d WHERE d.artist_id = f.artist_id)
+"""
+
+EVENT_TIME_OUTLIERS_SQL = f"""
+SELECT {_DAY} AS day, count(*) AS rows, count(*) FILTER (WHERE page = 'NextSong') AS plays,
+       count(DISTINCT user_id) AS users
+FROM listen_events
+WHERE ts IS NULL OR ts < {BATCH_PERIOD_START} OR ts >= {BATCH_PERIOD_END + SLACK_MS}
+GROUP BY 1
+"""
+
+SESSION_SEQUENCE_GAPS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM listen_events WHERE session_id IS NOT NULL AND item_in_session IS NOT NULL),
+s AS (SELECT session_id, count(*) AS events, max(item_in_session) AS max_item,
+             CASE WHEN max(item_in_session) >= 0
+                  THEN max(item_in_session) + 1 - count(DISTINCT item_in_session) FILTER (WHERE item_in_session >= 0)
+                  ELSE 0 END AS missing_items,
+             count(*) - count(DISTINCT item_in_session) AS repeated_items
+      FROM r GROUP BY 1),
+o AS (SELECT a.session_id, count(*) AS out_of_order FROM r a JOIN r b
+      ON a.session_id = b.session_id AND b.item_in_session > a.item_in_session AND b.ts < a.ts
+      GROUP BY 1)
+SELECT s.session_id, s.events, s.max_item, s.missing_items, s.repeated_items, coalesce(o.out_of_order, 0) AS out_of_order
+FROM s LEFT JOIN o USING (session_id)
+WHERE s.missing_items > 0 OR s.repeated_items > 0 OR coalesce(o.out_of_order, 0) > 0
+"""
+
+SONGPLAYS_WIDE_SQL = """
+WITH u AS (SELECT user_id, level, max((first_name IS NOT NULL, first_name, last_name IS NOT NULL, last_name,
+                                        gender IS NOT NULL, gender)) AS v FROM prior_users GROUP BY 1, 2),
+s AS (SELECT song_id, max((title IS NOT NULL, title, year IS NOT NULL, year, duration IS NOT NULL, duration)) AS v
+      FROM prior_songs GROUP BY 1),
+a AS (SELECT artist_id, min(name) AS artist_name FROM prior_artists GROUP BY 1),
+f AS (SELECT *, DATE '1970-01-01' + CAST(floor((start_time // 1000) / 86400.0) AS INTEGER) AS d FROM prior_songplays)
+SELECT f.songplay_id, f.start_time, f.user_id, f.level, f.song_id, f.artist_id, f.session_id, f.location, f.user_agent,
+       u.v[2] AS first_name, u.v[4] AS last_name, u.v[6] AS gender,
+       s.v[2] AS title, s.v[4] AS year, s.v[6] AS duration, a.artist_name,
+       CAST(((f.start_time // 1000) % 86400) // 3600 AS INTEGER) AS hour,
+       CAST(dayofweek(f.d) AS INTEGER) AS weekday, CAST(week(f.d) AS INTEGER) AS week,
+       CAST(year(f.d) AS INTEGER) AS cal_year
+FROM f LEFT JOIN u ON f.user_id = u.user_id AND f.level = u.level
+LEFT JOIN s ON f.song_id = s.song_id LEFT JOIN a ON f.artist_id = a.artist_id
+"""
+
+ARTIST_MONTHLY_PLAYS_SQL = """
+SELECT f.artist_id,
+       CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(start_time / 86400000.0) AS INTEGER)) AS DATE) AS month,
+       any_value(a.artist_name) AS artist_name, count(*) AS plays,
+       count(*) FILTER (WHERE level = 'paid') AS paid_plays, count(DISTINCT user_id) AS listeners
+FROM prior_songplays f LEFT JOIN (SELECT artist_id, min(name) AS artist_name FROM prior_artists GROUP BY 1) a
+  ON f.artist_id = a.artist_id
+WHERE start_time IS NOT NULL AND f.artist_id IS NOT NULL GROUP BY 1, 2
+"""

@@ -182,3 +182,74 @@ def required_null_counts_of(events: DataFrame, songs: DataFrame) -> DataFrame:
 def required_null_counts(spark: SparkSession, folder: str) -> DataFrame:
     """NULLs in each required column among the rows each load would append to empty targets."""
     return required_null_counts_of(listen_events(spark, folder), song_catalog(spark, folder))
+
+
+# Reference SQL (DuckDB dialect) over views named after the input tables.
+_DAY = "(DATE '1970-01-01' + CAST(floor(ts / 86400000.0) AS INTEGER))"
+
+MATCH_PLAYS_TO_SONGS_SQL = """
+SELECT e.ts AS start_time, e.user_id, e.level, s.song_id, s.artist_id, e.session_id, e.location, e.user_agent
+FROM listen_events e JOIN song_catalog s
+  ON e.song = s.title AND e.artist = s.artist_name AND e.length = s.duration
+WHERE e.page = 'NextSong'
+"""
+
+MATCH_RATE_BY_DAY_SQL = f"""
+SELECT {_DAY} AS day, count(*) AS plays,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM song_catalog s
+              WHERE s.title = e.song AND s.artist_name = e.artist AND s.duration = e.length)) AS matched_plays,
+       (count(*) FILTER (WHERE EXISTS (SELECT 1 FROM song_catalog s
+              WHERE s.title = e.song AND s.artist_name = e.artist AND s.duration = e.length)))::DOUBLE / count(*) AS match_rate
+FROM listen_events e WHERE page = 'NextSong' AND ts IS NOT NULL GROUP BY 1
+"""
+
+CATALOG_COVERAGE_SQL = """
+WITH songs AS (SELECT song_id, min(year) AS y FROM song_catalog WHERE song_id IS NOT NULL GROUP BY 1),
+played AS (SELECT DISTINCT s.song_id FROM song_catalog s JOIN listen_events e
+           ON e.song = s.title AND e.artist = s.artist_name AND e.length = s.duration
+           WHERE e.page = 'NextSong' AND s.song_id IS NOT NULL)
+SELECT CASE WHEN y IS NULL OR y = 0 THEN NULL ELSE CAST(y - (y % 10) AS INTEGER) END AS decade,
+       count(*) AS songs, count(p.song_id) AS played_songs, count(p.song_id)::DOUBLE / count(*) AS played_share
+FROM songs LEFT JOIN played p USING (song_id) GROUP BY 1
+"""
+
+CATALOG_FANOUT_REPORT_SQL = """
+SELECT title, artist_name, duration, count(*) AS n_rows, count(DISTINCT song_id) AS n_song_ids,
+       count(*) - count(DISTINCT (num_songs, artist_id, artist_latitude, artist_longitude, artist_location,
+                                  artist_name, song_id, title, duration, year)) AS n_exact_copies
+FROM song_catalog WHERE title IS NOT NULL AND artist_name IS NOT NULL AND duration IS NOT NULL
+GROUP BY 1, 2, 3 HAVING count(*) >= 2
+"""
+
+UNMATCHED_PLAYS_REPORT_SQL = """
+WITH r AS (
+  SELECT CASE
+    WHEN EXISTS (SELECT 1 FROM song_catalog s WHERE s.title = e.song AND s.artist_name = e.artist AND s.duration = e.length) THEN 'matched'
+    WHEN EXISTS (SELECT 1 FROM song_catalog s WHERE s.title = e.song AND s.artist_name = e.artist) THEN 'length_differs'
+    WHEN EXISTS (SELECT 1 FROM song_catalog s WHERE s.title = e.song) THEN 'artist_differs'
+    WHEN EXISTS (SELECT 1 FROM song_catalog s WHERE lower(s.title) = lower(e.song)) THEN 'case_differs'
+    ELSE 'unknown_title' END AS reason
+  FROM listen_events e WHERE page = 'NextSong')
+SELECT reason, count(*) AS plays, count(*)::DOUBLE / (SELECT count(*) FROM r) AS share FROM r GROUP BY 1
+"""
+
+REDELIVERED_PLAYS_SQL = f"""
+WITH c AS ({MATCH_PLAYS_TO_SONGS_SQL}),
+p AS (SELECT start_time, user_id, session_id, min(songplay_id) AS prior_songplay_id FROM prior_songplays GROUP BY 1, 2, 3)
+SELECT c.start_time, c.user_id, c.session_id, c.song_id, p.prior_songplay_id
+FROM c JOIN p ON c.start_time = p.start_time AND c.user_id = p.user_id AND c.session_id = p.session_id
+"""
+
+REQUIRED_NULL_COUNTS_SQL = f"""
+WITH m AS ({MATCH_PLAYS_TO_SONGS_SQL}),
+u AS (SELECT DISTINCT user_id, first_name, last_name, gender, level FROM listen_events WHERE page = 'NextSong'),
+s AS (SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_catalog),
+a AS (SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude, artist_longitude FROM song_catalog),
+t AS (SELECT DISTINCT ts FROM listen_events)
+SELECT 'songplays' AS table_name, 'user_id' AS column_name, count(*) FILTER (WHERE user_id IS NULL) AS null_rows, count(*) AS candidate_rows FROM m
+UNION ALL SELECT 'songplays', 'session_id', count(*) FILTER (WHERE session_id IS NULL), count(*) FROM m
+UNION ALL SELECT 'users', 'user_id', count(*) FILTER (WHERE user_id IS NULL), count(*) FROM u
+UNION ALL SELECT 'songs', 'song_id', count(*) FILTER (WHERE song_id IS NULL), count(*) FROM s
+UNION ALL SELECT 'artists', 'artist_id', count(*) FILTER (WHERE artist_id IS NULL), count(*) FROM a
+UNION ALL SELECT 'time', 'start_time', count(*) FILTER (WHERE ts IS NULL), count(*) FROM t
+"""

@@ -127,3 +127,49 @@ def upsert_user_levels_of(events: DataFrame, users: DataFrame) -> DataFrame:
 def upsert_user_levels(spark: SparkSession, folder: str) -> DataFrame:
     """The users dimension merged with the batch: one row per user with their latest attributes."""
     return upsert_user_levels_of(listen_events(spark, folder), read_table(spark, folder, "prior_users"))
+
+
+# Reference SQL (DuckDB dialect) over views named after the input tables.
+GAP_SESSIONS_SQL = f"""
+WITH p AS (SELECT DISTINCT * FROM listen_events WHERE page = 'NextSong' AND user_id IS NOT NULL AND ts IS NOT NULL),
+g AS (SELECT user_id, ts, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > {SESSION_GAP_MS} THEN 1 ELSE 0 END AS s
+      FROM p WINDOW w AS (PARTITION BY user_id ORDER BY ts)),
+n AS (SELECT user_id, ts, sum(s) OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session_no FROM g)
+SELECT user_id, CAST(session_no AS INTEGER) AS session_no, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS plays
+FROM n GROUP BY 1, 2
+"""
+
+PAGE_TRANSITIONS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM listen_events WHERE session_id IS NOT NULL AND ts IS NOT NULL),
+t AS (SELECT session_id, page, lead(page) OVER w AS next_page, lead(ts) OVER w AS next_ts
+      FROM r WINDOW w AS (PARTITION BY session_id ORDER BY ts, item_in_session NULLS LAST, page NULLS LAST))
+SELECT page, next_page, count(*) AS transitions, count(DISTINCT session_id) AS sessions
+FROM t WHERE next_ts IS NOT NULL GROUP BY 1, 2
+"""
+
+USER_LEVEL_HISTORY_SQL = """
+WITH r AS (SELECT DISTINCT user_id, ts, item_in_session, level FROM listen_events
+           WHERE user_id IS NOT NULL AND ts IS NOT NULL AND level IS NOT NULL),
+o AS (SELECT *, lag(level) OVER w AS prev_level, row_number() OVER w AS rn
+      FROM r WINDOW w AS (PARTITION BY user_id ORDER BY ts, item_in_session, level)),
+s AS (SELECT * FROM o WHERE prev_level IS NULL OR prev_level <> level)
+SELECT user_id, level, ts AS valid_from, lead(ts) OVER (PARTITION BY user_id ORDER BY rn) AS valid_to,
+       lead(ts) OVER (PARTITION BY user_id ORDER BY rn) IS NULL AS is_current
+FROM s
+"""
+
+UPSERT_USER_LEVELS_SQL = """
+WITH l AS (SELECT user_id, max((ts, level IS NOT NULL, level, first_name IS NOT NULL, first_name,
+                                 last_name IS NOT NULL, last_name, gender IS NOT NULL, gender)) AS v
+           FROM listen_events WHERE page = 'NextSong' AND user_id IS NOT NULL AND ts IS NOT NULL GROUP BY 1),
+latest AS (SELECT user_id, v[5] AS first_name, v[7] AS last_name, v[9] AS gender, v[3] AS level FROM l),
+p AS (SELECT user_id, max((level IS NOT NULL, level, first_name IS NOT NULL, first_name, last_name IS NOT NULL, last_name,
+                           gender IS NOT NULL, gender)) AS v FROM prior_users WHERE user_id IS NOT NULL GROUP BY 1),
+prior AS (SELECT user_id, v[4] AS first_name, v[6] AS last_name, v[8] AS gender, v[2] AS level FROM p
+          WHERE user_id NOT IN (SELECT user_id FROM latest)),
+m AS (SELECT * FROM latest UNION ALL SELECT * FROM prior)
+SELECT m.*, NOT EXISTS (SELECT 1 FROM prior_users u WHERE u.user_id IS NOT DISTINCT FROM m.user_id
+        AND u.first_name IS NOT DISTINCT FROM m.first_name AND u.last_name IS NOT DISTINCT FROM m.last_name
+        AND u.gender IS NOT DISTINCT FROM m.gender AND u.level IS NOT DISTINCT FROM m.level) AS changed
+FROM m
+"""
