@@ -39,7 +39,7 @@ _TYPES = {
 }
 
 
-def _struct(spec: str) -> T.StructType:
+def struct_type(spec: str) -> T.StructType:
     """Build a nullable StructType from ``"name type, ..."`` text."""
     fields = []
     for part in spec.split(","):
@@ -50,7 +50,7 @@ def _struct(spec: str) -> T.StructType:
 
 STAGING_EVENTS = TableSpec(
     "staging_events",
-    _struct(
+    struct_type(
         "artist string, auth string, first_name string, gender string, item_in_session int, "
         "last_name string, length double, level string, location string, method string, "
         "page string, registration string, session_id string, song string, status string, "
@@ -60,7 +60,7 @@ STAGING_EVENTS = TableSpec(
 
 STAGING_SONGS = TableSpec(
     "staging_songs",
-    _struct(
+    struct_type(
         "num_songs int, artist_id string, artist_latitude double, artist_longitude double, "
         "artist_location string, artist_name string, song_id string, title string, "
         "duration double, year int"
@@ -69,7 +69,7 @@ STAGING_SONGS = TableSpec(
 
 SONGPLAYS = TableSpec(
     "songplays",
-    _struct(
+    struct_type(
         "songplay_id bigint, start_time bigint, user_id int, level string, song_id string, "
         "artist_id string, session_id string, location string, user_agent string"
     ),
@@ -80,28 +80,28 @@ SONGPLAYS = TableSpec(
 
 USERS = TableSpec(
     "users",
-    _struct("user_id int, first_name string, last_name string, gender string, level string"),
+    struct_type("user_id int, first_name string, last_name string, gender string, level string"),
     required=("user_id",),
     key="user_id",
 )
 
 SONGS = TableSpec(
     "songs",
-    _struct("song_id string, title string, artist_id string, year int, duration double"),
+    struct_type("song_id string, title string, artist_id string, year int, duration double"),
     required=("song_id",),
     key="song_id",
 )
 
 ARTISTS = TableSpec(
     "artists",
-    _struct("artist_id string, name string, location string, latitude double, longitude double"),
+    struct_type("artist_id string, name string, location string, latitude double, longitude double"),
     required=("artist_id",),
     key="artist_id",
 )
 
 TIME = TableSpec(
     "time",
-    _struct("start_time bigint, hour int, day int, week int, month int, year int, weekday int"),
+    struct_type("start_time bigint, hour int, day int, week int, month int, year int, weekday int"),
     required=("start_time",),
     key="start_time",
 )
@@ -128,10 +128,10 @@ SONG_ERROR_BUDGET = 250
 # Side tables of the loads: lines and records that were set aside, with where and why.
 EVENT_QUARANTINE = TableSpec(
     "staging_events_quarantine",
-    _struct("file_path string, line_no bigint, reason string, column_name string"),
+    struct_type("file_path string, line_no bigint, reason string, column_name string"),
 )
 SONG_REJECTS = TableSpec(
     "staging_songs_rejects",
-    _struct("file_path string, record_no int, reason string, column_name string, load_failed boolean"),
+    struct_type("file_path string, record_no int, reason string, column_name string, load_failed boolean"),
 )
 SIDE_TABLES = (EVENT_QUARANTINE, SONG_REJECTS)

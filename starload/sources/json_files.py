@@ -42,31 +42,49 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_json_lines(
-    spark: SparkSession,
-    folder: str,
-    relative_to: str | None = None,
-    keep_blank: bool = False,
-) -> DataFrame:
-    """``(file_path, line_no, record_no, line)`` for the lines of every file under ``folder``.
+def split_lines(files: DataFrame, base: str, keep_blank: bool = False) -> DataFrame:
+    """``(file_path, line_no, record_no, line)`` from ``(file_uri, text)`` rows, one per file.
 
-    ``file_path`` is relative to ``relative_to`` (``folder`` by default).
-    ``record_no`` counts non-blank lines only; blank lines are dropped unless
-    ``keep_blank`` is set, in which case their ``record_no`` is NULL.
+    ``file_path`` is relative to the folder ``base``.  ``record_no`` counts
+    non-blank lines only; blank lines are dropped unless ``keep_blank`` is
+    set, in which case ``record_no`` is NULL.
     """
-    files = read_text_files(spark, folder)
     lines = F.split(F.col("text"), "\n")
     numbered = F.arrays_zip(lines.alias("line"), F.sequence(F.lit(1), F.size(lines)).alias("line_no"))
-    rows = files.select(
-        relative_path(F.col("file_uri"), relative_to or folder).alias("file_path"),
-        F.posexplode(numbered if keep_blank else F.filter(numbered, lambda z: ~z["line"].rlike(BLANK))),
-    )
+    kept = numbered if keep_blank else F.filter(numbered, lambda z: ~z["line"].rlike(BLANK))
+    rows = files.select(relative_path(F.col("file_uri"), base).alias("file_path"), F.posexplode(kept))
     out = rows.select(
         "file_path",
         F.col("col.line_no").cast("long").alias("line_no"),
-        (F.col("pos") + 1).alias("record_no"),
+        (F.col("pos") + 1).cast("int").alias("record_no"),
         F.col("col.line").alias("line"),
     )
     if keep_blank:
         out = out.withColumn("record_no", F.lit(None).cast("int"))
     return out
+
+
+def read_json_lines(
+    spark: SparkSession,
+    folder: str,
+    relative_to: str | None = None,
+    keep_blank: bool = False,
+) -> DataFrame:
+    """The lines of every file at any depth under ``folder`` (see ``split_lines``).
+
+    ``file_path`` is relative to ``relative_to`` (``folder`` by default).
+    """
+    return split_lines(read_text_files(spark, folder), relative_to or folder, keep_blank)
+
+
+def stream_text_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of ``(file_uri, text)``: each new file at any depth under ``folder``, read whole, once."""
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("recursiveFileLookup", True)
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = reader.load(folder)
+    return files.select(F.col("path").alias("file_uri"), F.decode(F.col("content"), "UTF-8").alias("text"))
