@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 def not_exists(df: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``df`` with no row in ``target`` equal on every key column."""
     stored = target.select(*keys)
-    return df.join(stored, on=list(keys), how="left_anti")
+    return df.join(stored, on=list(keys), how="left_anti").select(*df.columns)
 
 
 def not_in(df: DataFrame, target: DataFrame, key: str, target_key: str | None = None) -> DataFrame:
@@ -41,7 +41,8 @@ def not_in(df: DataFrame, target: DataFrame, key: str, target_key: str | None =
         .alias("state")
     ).scalar()
     unmatched = df.join(keys.where(F.col(key).isNotNull()).distinct(), on=key, how="left_anti")
-    return unmatched.where((state == 0) | ((state == 1) & F.col(key).isNotNull()))
+    kept = unmatched.where((state == 0) | ((state == 1) & F.col(key).isNotNull()))
+    return kept.select(*df.columns)
 
 
 def require_not_null(df: DataFrame, columns: Sequence[str], table: str = "table") -> DataFrame:

@@ -228,3 +228,81 @@ def dim_time(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_users(spark: SparkSession, folder: str) -> DataFrame:
     """user_ids of the loaded users dimension held by more than one row."""
     return duplicate_keys(read_table(spark, folder, "prior_users"), "user_id")
+
+
+# Reference SQL (DuckDB dialect) over views named after the input tables.
+_SECOND_DATE = "(DATE '1970-01-01' + CAST(floor((ts // 1000) / 86400.0) AS INTEGER))"
+
+MATCH_SQL = """
+SELECT e.ts AS start_time, e.user_id, e.level, s.song_id, s.artist_id, e.session_id, e.location, e.user_agent
+FROM listen_events e JOIN song_catalog s
+  ON e.song = s.title AND e.artist = s.artist_name AND e.length = s.duration
+WHERE e.page = 'NextSong'
+"""
+
+JOIN_EVENT_SONG_SQL = MATCH_SQL
+
+FILTER_NEXT_SONG_SQL = "SELECT * FROM listen_events WHERE page = 'NextSong'"
+
+PROJECT_RENAME_SQL = """
+SELECT artist_id, artist_name AS name, artist_location AS location, artist_latitude AS latitude,
+       artist_longitude AS longitude FROM song_catalog
+"""
+
+DISTINCT_ROWS_SQL = """
+SELECT DISTINCT user_id, first_name, last_name, gender, level FROM listen_events WHERE page = 'NextSong'
+"""
+
+DISTINCT_KEYS_SQL = "SELECT DISTINCT user_id FROM prior_users"
+
+ANTI_JOIN_COMPOSITE_SQL = f"""
+SELECT m.* FROM ({MATCH_SQL}) m
+WHERE NOT EXISTS (SELECT 1 FROM prior_songplays p
+                  WHERE p.start_time = m.start_time AND p.user_id = m.user_id AND p.session_id = m.session_id)
+"""
+
+ANTI_JOIN_NOT_IN_SQL = f"""
+SELECT * FROM ({DISTINCT_ROWS_SQL}) WHERE user_id NOT IN (SELECT user_id FROM prior_users)
+"""
+
+DIM_USERS_SQL = ANTI_JOIN_NOT_IN_SQL
+
+DIM_SONGS_SQL = """
+SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_catalog
+WHERE song_id NOT IN (SELECT song_id FROM prior_songs)
+"""
+
+DIM_ARTISTS_SQL = """
+SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location, artist_latitude AS latitude,
+       artist_longitude AS longitude
+FROM song_catalog WHERE artist_id NOT IN (SELECT artist_id FROM prior_artists)
+"""
+
+TIME_FIELDS_SQL = f"""
+SELECT ts AS start_time,
+       CAST(((ts // 1000) % 86400) // 3600 AS INTEGER) AS hour,
+       CAST(day({_SECOND_DATE}) AS INTEGER) AS day,
+       CAST(week({_SECOND_DATE}) AS INTEGER) AS week,
+       CAST(month({_SECOND_DATE}) AS INTEGER) AS month,
+       CAST(year({_SECOND_DATE}) AS INTEGER) AS year,
+       CAST(dayofweek({_SECOND_DATE}) AS INTEGER) AS weekday
+FROM (SELECT DISTINCT ts FROM listen_events)
+"""
+
+DIM_TIME_SQL = TIME_FIELDS_SQL
+
+EPOCH_MS_TO_SECONDS_SQL = """
+SELECT DISTINCT ts AS start_time, ts // 1000 AS seconds FROM listen_events WHERE ts IS NOT NULL
+"""
+
+
+def _field_sql(name: str) -> str:
+    return f"SELECT start_time, {name} FROM ({TIME_FIELDS_SQL}) WHERE start_time IS NOT NULL"
+
+
+EXTRACT_HOUR_SQL = _field_sql("hour")
+EXTRACT_DAY_SQL = _field_sql("day")
+EXTRACT_WEEK_SQL = _field_sql("week")
+EXTRACT_MONTH_SQL = _field_sql("month")
+EXTRACT_YEAR_SQL = _field_sql("year")
+EXTRACT_WEEKDAY_SQL = _field_sql("weekday")

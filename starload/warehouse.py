@@ -53,7 +53,7 @@ class Warehouse:
         return self.specs[name] if name in self.specs else self.side[name]
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     # -- table management -------------------------------------------------
     def create(self, name: str) -> bool:

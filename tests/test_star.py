@@ -62,6 +62,9 @@ def test_second_batch_appends_new_keys_only(spark):
     batch = events_df(spark, EVENTS + [E8])
     new_fact = star.build_songplays(batch, so, fact)
     assert rows(new_fact, "songplay_id", "user_id", "song_id") == [(4, 2, "SO1")]
+    assert new_fact.columns == ["songplay_id", "start_time", "user_id", "level", "song_id", "artist_id",
+                                "session_id", "location", "user_agent"]
+    assert rows(new_fact, "level", "session_id") == [("paid", "60")]
     assert star.build_users(batch, users).count() == 0
     assert rows(star.build_time(batch, times), "start_time") == [(1710037801000,)]
 
