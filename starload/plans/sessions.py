@@ -173,3 +173,35 @@ SELECT m.*, NOT EXISTS (SELECT 1 FROM prior_users u WHERE u.user_id IS NOT DISTI
         AND u.gender IS NOT DISTINCT FROM m.gender AND u.level IS NOT DISTINCT FROM m.level) AS changed
 FROM m
 """
+
+
+def song_transitions_of(events: DataFrame) -> DataFrame:
+    """Weighted edges ``(src, dst, weight)`` between consecutive songs of a session.
+
+    Plays with non-NULL session_id, ts, song and artist (exact repeats once)
+    are ordered by ts, then item_in_session, within each session_id.
+    """
+    plays = play_rows(events, "session_id", "ts", "song", "artist", distinct=True).select(
+        "session_id", "ts", "item_in_session", F.struct("song", "artist").alias("node")
+    )
+    order = sort_keys("ts", ["item_in_session"])
+    prev = previous_values(plays, ["session_id"], order, ["node"])
+    edges = prev.where(F.col("prev_node").isNotNull()).groupBy(
+        F.col("prev_node").alias("src"), F.col("node").alias("dst")
+    ).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    return edges
+
+
+def song_transition_rank_of(events: DataFrame, damping: float = 0.85) -> DataFrame:
+    from starload.operators.graph import pagerank
+
+    nodes = play_rows(events, "session_id", "ts", "song", "artist").select(
+        F.struct("song", "artist").alias("id")
+    ).distinct()
+    ranks = pagerank(nodes, song_transitions_of(events), damping=damping)
+    return ranks.select(F.col("id.song").alias("song"), F.col("id.artist").alias("artist"), "rank")
+
+
+def song_transition_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of songs on the graph of which song users play next in a session."""
+    return song_transition_rank_of(listen_events(spark, folder))

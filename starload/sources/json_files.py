@@ -35,9 +35,8 @@ def relative_path(uri: F.Column, base: str) -> F.Column:
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_uri, text)``: one row per file at any depth under ``folder``."""
     return (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .text(folder)
+        spark.read.option("recursiveFileLookup", True)
+        .text(folder, wholetext=True)
         .select(F.col("_metadata.file_path").alias("file_uri"), F.col("value").alias("text"))
     )
 

@@ -75,8 +75,16 @@ class Warehouse:
         """Register the tables of an earlier session from their folders, writing nothing."""
         self.create_missing()
 
+    def _has_files(self, name: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.location(name))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(path)
+
     def drop(self, name: str) -> None:
-        """Drop the table and its rows."""
+        """Drop the table and its rows (nothing to do when neither exists)."""
+        if not self.exists(name) and not self._has_files(name):
+            return
         self.create(name)
         empty = self.spark.createDataFrame([], self.spec(name).schema)
         empty.write.insertInto(self.qualified(name), overwrite=True)
