@@ -51,9 +51,8 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} must name a shared folder when running on a cluster"
         )
-    folder = tempfile.mkdtemp(prefix="starload-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
-    return folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starload-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
