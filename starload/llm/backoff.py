@@ -23,15 +23,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm.files import open_store
+from starload.llm.document_files import file_list, read_document_file, write_document_files
 from starload.llm.mixing import WORD
 from starload.llm.tables import read, whole_groups
 from starload.llm.words import Words, hash_words, ngrams
-from starload.session import work_dir
 
 
 @dataclass(frozen=True)
@@ -65,17 +63,15 @@ class _Block:
 
 def _blocks(uri: str, rule: BackoffRule) -> Iterator[_Block]:
     """The same blocks each time that a file is read."""
-    system, path = open_store(uri)
     doc_ids, chunks, size = [], [], 0
-    with system.open_input_file(path) as file:
-        for batch in pq.ParquetFile(file).iter_batches(512, columns=["doc_id", "text"]):
-            for words in hash_words(batch["text"]):
-                doc_ids += batch["doc_id"][words.rows].to_pylist()
-                chunks.append(words)
-                size += len(words.hashes)
-                if size >= rule.block_words:
-                    yield _Block(doc_ids, chunks, rule)
-                    doc_ids, chunks, size = [], [], 0
+    for batch in read_document_file(uri):
+        for words in hash_words(batch["text"]):
+            doc_ids += batch["doc_id"][words.rows].to_pylist()
+            chunks.append(words)
+            size += len(words.hashes)
+            if size >= rule.block_words:
+                yield _Block(doc_ids, chunks, rule)
+                doc_ids, chunks, size = [], [], 0
     if chunks:
         yield _Block(doc_ids, chunks, rule)
 
@@ -194,17 +190,12 @@ def score_documents(docs: DataFrame, rule: BackoffRule = BackoffRule()) -> DataF
     a time. Null, empty and blank texts have no words and a null score. Rows that repeat, also whole copies, count as other
     documents. An empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    folder = work_dir(spark, "scored-documents")
-    docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).write.option(
-        "maxRecordsPerFile", rule.file_rows
-    ).option("compression", "zstd").parquet(folder)
-    stored = spark.read.schema("doc_id long, text string").parquet(folder)
+    stored = write_document_files(docs, rule.file_rows)
     corpus = stored.agg(F.sum(F.regexp_count("text", F.lit(WORD)).cast("long"))).first()[0] or 0
     if not corpus:
         return stored.select("doc_id", F.lit(0).cast("long").alias("n_words"), F.lit(None).cast("double").alias("log_score"))
     paths = dict(enumerate(stored.inputFiles()))
-    files = spark.createDataFrame(list(paths.items()), "file long, path string").repartition(len(paths), "file")
+    files = file_list(paths, docs)
     tables = -(-corpus * rule.order // rule.table_grams)
     answers = (
         files.mapInArrow(
@@ -217,7 +208,7 @@ def score_documents(docs: DataFrame, rule: BackoffRule = BackoffRule()) -> DataF
     empty = files.select(F.lit(-1).cast("long"), "file", F.lit(-1).cast("long"), F.lit(b""))
     return (
         answers.union(empty)
-        .repartition(len(paths), "file")
+        .repartitionByRange(len(paths), "file")
         .sortWithinPartitions("file", "block", "table")
         .mapInArrow(lambda b: _scores(b, paths, corpus, rule), "doc_id long, n_words long, log_score double")
     )
