@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +74,12 @@ class TokenEncoder:
         return b"".join(map(known.__getitem__, words))
 
 
+@lru_cache(1)
+def shared_encoder(path: str) -> TokenEncoder:
+    """One encoder for all tasks of a worker process, so that words stay known from task to task."""
+    return TokenEncoder(path)
+
+
 def _pack(values: np.ndarray, width: int) -> np.ndarray:
     """Rows of 64 values of ``width`` bits each, as ``width`` words of 64 bits."""
     out = np.zeros((len(values), width), np.uint64)
@@ -220,7 +227,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, writer, uri = TokenEncoder(tokenizer), None, new_file(folder, ".tok")
+        encoder, writer, uri = shared_encoder(tokenizer), None, new_file(folder, ".tok")
         end = np.array([end_id], "<u4")
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
