@@ -31,7 +31,7 @@ def pagerank(
 
     Stops when the largest relative change of a rank between iterations is
     below ``tol``; the distance to the fixed point is then at most about
-    ``tol * damping / (1 - damping)``.
+    ``tol * damping / (1 - damping)``.  Raises an error if ``max_iter`` iterations do not get there.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
@@ -71,4 +71,6 @@ def pagerank(
         ranks = new
         if converged:
             break
+    else:
+        raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} iterations")
     return ranks.select("id", "rank")

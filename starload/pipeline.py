@@ -89,9 +89,11 @@ def stage_events_with_quarantine(
     bad = parsed.where(F.col(ERROR).isNotNull()).select(
         "file_path", "line_no", F.col(f"{ERROR}.reason").alias("reason"), F.col(f"{ERROR}.column_name").alias("column_name")
     )
-    _stage(wh, "staging_events", good, mode)
-    wh.append("staging_events_quarantine", bad)
-    parsed.unpersist()
+    try:
+        _stage(wh, "staging_events", good, mode)
+        wh.append("staging_events_quarantine", bad)
+    finally:
+        parsed.unpersist()
     return bad
 
 
@@ -138,11 +140,14 @@ def stage_songs(
         F.col(f"{ERROR}.column_name").alias("column_name"),
         F.lit(result.failed).alias("load_failed"),
     )
-    wh.append("staging_songs_rejects", rejects)
-    report = SongLoad(result.bad_records, result.failed, wh.table("staging_songs_rejects"))
-    if result.failed:
-        raise LoadError(f"song load: {result.bad_records} bad records, budget {max_errors}")
-    _stage(wh, "staging_songs", result.good, mode)
+    try:
+        wh.append("staging_songs_rejects", rejects)
+        report = SongLoad(result.bad_records, result.failed, wh.table("staging_songs_rejects"))
+        if result.failed:
+            raise LoadError(f"song load: {result.bad_records} bad records, budget {max_errors}")
+        _stage(wh, "staging_songs", result.good, mode)
+    finally:
+        result.release()
     return report
 
 
@@ -238,13 +243,18 @@ def run(
     song_folder: str,
     relative_to: str | None = None,
     max_errors: int = schemas.SONG_ERROR_BUDGET,
+    reset: bool = False,
 ) -> RunResult:
-    """Reset, stage events then songs, then fill the five tables; stop at the first failure."""
+    """Stage events then songs, then add what is new to the five tables; stop at the first failure.
+
+    The staging tables hold this run's files only; records staged twice would match twice. The five tables keep
+    their rows, and absent ones are created. ``reset`` empties all tables first.
+    """
     result = RunResult()
     steps: list[tuple[str, Callable[[], object]]] = [
-        ("reset", wh.reset),
-        ("staging_events", lambda: stage_events(wh, log_folder, relative_to)),
-        ("staging_songs", lambda: stage_songs(wh, song_folder, relative_to, max_errors=max_errors)),
+        ("tables", wh.reset if reset else wh.create_missing),
+        ("staging_events", lambda: stage_events(wh, log_folder, relative_to, mode="overwrite")),
+        ("staging_songs", lambda: stage_songs(wh, song_folder, relative_to, mode="overwrite", max_errors=max_errors)),
     ]
     steps += [(name, (lambda n=name: result.appended.__setitem__(n, load_table(wh, n)))) for name in LOADS]
     for name, step in steps:
@@ -263,13 +273,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     parser.add_argument("--warehouse", required=True, help="root folder of the warehouse tables")
     parser.add_argument("--database", default="starload", help="catalog database of the tables")
     parser.add_argument("--max-errors", type=int, default=schemas.SONG_ERROR_BUDGET)
+    parser.add_argument("--reset", action="store_true", help="empty all tables before the load")
     args = parser.parse_args(argv)
     if spark is None:
         from starload.session import build_session
 
         spark = build_session("starload-pipeline")
     wh = Warehouse(spark, args.warehouse, args.database)
-    result = run(wh, args.log_data, args.song_data, max_errors=args.max_errors)
+    result = run(wh, args.log_data, args.song_data, max_errors=args.max_errors, reset=args.reset)
     for row in wh.row_counts().collect():
         print(f"{row.table_name}\t{row.row_count}")
     if not result.ok:

@@ -303,12 +303,15 @@ def weekly_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sampled_plays_by_level_of(events: DataFrame, rates: dict[str, float] | None = None, seed: int = 7) -> DataFrame:
+    """Sample plays read from files; a row's draw depends on its file and its place there, not on how Spark splits files."""
+    row = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    draw = F.pmod(row, F.lit(1 << 53)) / (1 << 53)
     rates = rates or {"free": 0.01, "paid": 0.05}
-    plays = play_rows(events)
+    plays = play_rows(events.withColumn("_draw", draw))
     rate = F.lit(None).cast("double")
     for level, p in rates.items():
         rate = F.when(F.col("level") == level, F.lit(p)).otherwise(rate)
-    return plays.where(F.rand(seed) < F.coalesce(rate, F.lit(0.0))).select(*events.columns)
+    return plays.where(F.col("_draw") < F.coalesce(rate, F.lit(0.0))).select(*events.columns)
 
 
 def sampled_plays_by_level(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,7 +60,7 @@ def write_by_event_date(events: DataFrame, path: str, partitions: int | None = N
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     dated = events.withColumn("event_date", utc_date("ts"))
     dated.repartitionByRange(parts, "event_date", "ts").write.mode("overwrite").partitionBy("event_date").parquet(path)
-    schema = events.schema.add("event_date", "date")
+    schema = dated.schema
     written = spark.read.schema(schema).parquet(path)
     return written.groupBy("event_date").agg(F.count(F.lit(1)).alias("rows"))
 

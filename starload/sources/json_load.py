@@ -121,6 +121,11 @@ class BudgetResult:
     rejects: DataFrame
     bad_records: int
     failed: bool
+    cached: DataFrame
+
+    def release(self) -> None:
+        """Free the parsed records; a later read of the same folder would otherwise reuse them."""
+        self.cached.unpersist()
 
 
 def apply_error_budget(parsed: DataFrame, columns: Sequence[str], max_errors: int = 0) -> BudgetResult:
@@ -128,14 +133,18 @@ def apply_error_budget(parsed: DataFrame, columns: Sequence[str], max_errors: in
 
     The load fails when ``bad > 0 and bad >= max_errors`` (so a budget of 0
     fails on the first bad record).  The parsed frame is persisted so the
-    count and the later write read the input once.
+    count and the later write read the input once; call ``release()`` after the write.
     """
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     rejects = parsed.where(F.col(ERROR).isNotNull())
-    bad = rejects.count()
+    try:
+        bad = rejects.count()
+    except Exception:
+        parsed.unpersist()
+        raise
     failed = bad > 0 and bad >= max_errors
     good = parsed.where(F.col(ERROR).isNull()).select(*columns)
-    return BudgetResult(good=good, rejects=rejects, bad_records=bad, failed=failed)
+    return BudgetResult(good=good, rejects=rejects, bad_records=bad, failed=failed, cached=parsed)
 
 
 def fail_on_error(parsed: DataFrame, columns: Sequence[str], what: str = "record") -> DataFrame:

@@ -14,6 +14,7 @@ again (``Warehouse.open``).  This module is the only one that writes tables.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +66,8 @@ class Warehouse:
             f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({spec.ddl()}) "
             f"USING parquet LOCATION '{self.location(name)}'"
         )
+        path, fs = self._path(name)
+        fs.mkdirs(path)
         return True
 
     def create_missing(self, names: Iterable[str] | None = None) -> list[str]:
@@ -72,13 +75,19 @@ class Warehouse:
         return [n for n in (names or self.specs) if self.create(n)]
 
     def open(self) -> None:
-        """Register the tables of an earlier session from their folders, writing nothing."""
+        """Register the tables of an earlier session from their folders; a missing folder is an error."""
+        missing = [name for name in self.specs if not self.exists(name) and not self._has_files(name)]
+        if missing:
+            raise FileNotFoundError(f"{self.root} has no folder for {', '.join(missing)}")
         self.create_missing()
 
-    def _has_files(self, name: str) -> bool:
+    def _path(self, name: str):
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(self.location(name))
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _has_files(self, name: str) -> bool:
+        path, fs = self._path(name)
         return fs.exists(path)
 
     def drop(self, name: str) -> None:
@@ -123,19 +132,20 @@ class Warehouse:
         self.create(name)
         spec = self.spec(name)
         rows = require_not_null(self.conform(name, df), spec.required, table=name)
+        incoming = f"_incoming/{name}-{uuid.uuid4().hex}"
+        if overwrite:
+            # Spark deletes the old rows before it computes the new ones, so these are computed first.
+            rows.write.parquet(self.location(incoming))
+            rows = self.spark.read.schema(spec.schema).parquet(self.location(incoming))
         rows.write.insertInto(self.qualified(name), overwrite=overwrite)
+        if overwrite:
+            path, fs = self._path(incoming)
+            fs.delete(path, True)
         self.spark.catalog.refreshTable(self.qualified(name))
 
     def replace(self, name: str, df: DataFrame) -> None:
-        """Overwrite a table with rows computed from (possibly) itself.
-
-        The rows are checkpointed to the shared folder first, since a table
-        cannot be overwritten by a query that still reads it.
-        """
-        from starload.session import ensure_checkpoint_dir
-
-        ensure_checkpoint_dir(self.spark)
-        self.overwrite(name, df.checkpoint(eager=True))
+        """Overwrite a table with rows computed from (possibly) itself."""
+        self.overwrite(name, df)
 
     def count(self, name: str) -> int:
         return self.table(name).count()
