@@ -7,8 +7,10 @@
   empty target every row passes (NULL keys included); against a target that
   holds a NULL key nothing passes; otherwise a NULL key is dropped.  Spark's
   own null-aware anti join would broadcast the target, which grows with the
-  data, so this is a shuffle anti join plus a one-row summary of the target
-  evaluated as a scalar subquery.
+  data, so this is a shuffle anti join plus two probes of the target, for any
+  row and for any NULL key, evaluated as scalar subqueries.
+* ``value_range`` and ``within`` limit the stored side of a guard to the
+  values that a batch can hold, so the scan skips the rest of the history.
 * ``require_not_null`` makes the job fail (and so write nothing) when a
   required column holds NULL.
 * ``duplicate_keys`` reports declared-but-unenforced primary keys that occur
@@ -29,19 +31,31 @@ def not_exists(df: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFra
     return df.join(stored, on=list(keys), how="left_anti").select(*df.columns)
 
 
-def not_in(df: DataFrame, target: DataFrame, key: str, target_key: str | None = None) -> DataFrame:
-    """Rows of ``df`` whose ``key`` is NOT IN ``target[target_key]`` (SQL semantics)."""
+def value_range(df: DataFrame, column: str) -> tuple | None:
+    """The least and greatest value of ``column``, or None if it holds no value."""
+    low, high = df.agg(F.min(column), F.max(column)).first()
+    return None if low is None else (low, high)
+
+
+def within(df: DataFrame, column: str, bounds: tuple | None) -> DataFrame:
+    """Rows of ``df`` whose ``column`` lies in ``bounds``, as ``value_range`` gives them."""
+    return df.where(F.lit(False) if bounds is None else F.col(column).between(*bounds))
+
+
+def not_in(
+    df: DataFrame, target: DataFrame, key: str, target_key: str | None = None, held: DataFrame | None = None
+) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is NOT IN ``target[target_key]`` (SQL semantics).
+
+    ``held`` may name the part of ``target`` that can match ``df`` at all; only the two probes then look at the rest.
+    """
     target_key = target_key or key
     keys = target.select(F.col(target_key).alias(key))
-    # 0: empty target, 1: target without NULL keys, 2: target holding a NULL key.
-    state = keys.select(
-        F.when(F.count(F.lit(1)) == 0, F.lit(0))
-        .when(F.count(F.lit(1)) == F.count(F.col(key)), F.lit(1))
-        .otherwise(F.lit(2))
-        .alias("state")
-    ).scalar()
-    unmatched = df.join(keys.where(F.col(key).isNotNull()).distinct(), on=key, how="left_anti")
-    kept = unmatched.where((state == 0) | ((state == 1) & F.col(key).isNotNull()))
+    stored = keys if held is None else held.select(F.col(target_key).alias(key))
+    any_row = keys.limit(1).agg(F.count(F.lit(1))).scalar()
+    any_null = keys.where(F.col(key).isNull()).limit(1).agg(F.count(F.lit(1))).scalar()
+    unmatched = df.join(stored.where(F.col(key).isNotNull()).distinct(), on=key, how="left_anti")
+    kept = unmatched.where((any_row == 0) | ((any_null == 0) & F.col(key).isNotNull()))
     return kept.select(*df.columns)
 
 

@@ -3,9 +3,9 @@
 ``rank = 1 + the number of rows with strictly more of the measure`` (SQL
 ``rank()`` in descending order).  For a global top-k the k-th largest value
 is found with a distributed top-k (each partition keeps k rows), rows at or
-above it are kept, and ranks are computed among them; since every row with
-a larger value is also kept, those ranks equal the global ones.  No global
-sort of all groups is needed.
+above it are kept, and ranks are computed for their distinct values, at most
+``k``; since every row with a larger value is also kept, those ranks equal the
+global ones.  Neither a sort of all groups nor one task for all ties is needed.
 """
 
 from __future__ import annotations
@@ -24,5 +24,8 @@ def top_with_ties(df: DataFrame, measure: str, k: int, partition_by: Sequence[st
         return ranked.where(F.col("rank") <= k)
     cut = df.orderBy(F.col(measure).desc()).limit(k).agg(F.min(measure)).scalar()
     kept = df.where(F.col(measure) >= cut)
-    w = Window.orderBy(F.col(measure).desc())
-    return kept.withColumn("rank", F.rank().over(w).cast("int"))
+    above = Window.orderBy(F.col(measure).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = kept.groupBy(measure).agg(F.count(F.lit(1)).alias("__n")).select(
+        measure, (F.coalesce(F.sum("__n").over(above), F.lit(0)) + 1).cast("int").alias("rank")
+    )
+    return kept.join(F.broadcast(ranks), measure).select(*df.columns, "rank")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starload import schemas
 from starload.functions.timeparts import calendar_fields
-from starload.operators.guards import not_exists, not_in
+from starload.operators.guards import not_exists, not_in, value_range, within
 from starload.operators.identity import with_identity
 
 PLAY_PAGE = "NextSong"
@@ -61,10 +61,14 @@ def max_id(existing: DataFrame | None, column: str = "songplay_id") -> int | Non
 
 
 def songplay_candidates(events: DataFrame, songs: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """Matched plays not yet held by the fact, compared on (start_time, user_id, session_id)."""
+    """Matched plays not yet held by the fact, compared on (start_time, user_id, session_id).
+
+    Only the part of the fact from the time of these plays is read.
+    """
     candidates = match_songs(events, songs)
     if existing is not None:
-        candidates = not_exists(candidates, existing, FACT_GUARD_KEYS)
+        stored = within(existing, "start_time", value_range(plays(events), "ts"))
+        candidates = not_exists(candidates, stored, FACT_GUARD_KEYS)
     return candidates
 
 
@@ -124,9 +128,11 @@ def build_artists(songs: DataFrame, existing: DataFrame | None = None) -> DataFr
 def build_time(events: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """One row per distinct event millisecond not yet stored, compared in milliseconds.
 
-    Keys are de-duplicated before the calendar fields are computed.
+    Keys are de-duplicated before the calendar fields are computed, and compared
+    with the stored times of the same period.
     """
     keys = time_keys(events)
     if existing is not None:
-        keys = not_in(keys, existing, "start_time")
+        stored = within(existing, "start_time", value_range(events, "ts"))
+        keys = not_in(keys, existing, "start_time", held=stored)
     return time_rows(keys)

@@ -212,7 +212,7 @@ def churned_users_of(events: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(F.min("ts").alias("churn_ts"))
     )
-    rows = known.distinct().join(churn, "user_id", "inner")
+    rows = known.join(churn, "user_id", "inner").distinct()
     at_churn = F.when(F.col("ts") == F.col("churn_ts"), F.struct((F.col("level") == "paid"), F.col("level").alias("level")))
     return rows.groupBy("user_id", "churn_ts").agg(
         F.min("ts").alias("first_ts"),

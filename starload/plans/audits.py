@@ -7,15 +7,13 @@ the de-duplicated or date-partitioned copies that daily jobs read.
 
 from __future__ import annotations
 
-from bisect import bisect_right, insort
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload import schemas
 from starload.functions.timeparts import calendar_fields, extract_year, month_start, utc_date
 from starload.operators.guards import duplicate_keys
+from starload.operators.sequences import previous_values, running_count, sort_keys
 from starload.plans.common import is_play, listen_events
 from starload.session import work_dir
 from starload.sources.tables import read_table
@@ -145,28 +143,30 @@ def event_time_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return event_time_outliers_of(listen_events(spark, folder))
 
 
-def _count_inversions(items, times) -> int:
-    """Pairs where a larger item has a strictly smaller time."""
-    order = sorted(range(len(items)), key=lambda i: (items[i], times[i]))
-    seen: list = []
-    total = 0
-    i = 0
-    while i < len(order):
-        j = i
-        while j < len(order) and items[order[j]] == items[order[i]]:
-            j += 1
-        group = [times[order[k]] for k in range(i, j)]
-        for t in group:
-            total += len(seen) - bisect_right(seen, t)
-        for t in group:
-            insort(seen, t)
-        i = j
-    return total
+def out_of_order_pairs(rows: DataFrame) -> DataFrame:
+    """``(session_id, out_of_order)``: pairs of a session's rows where the larger item has a strictly smaller ts.
 
+    ``rows`` holds session_id, item_in_session and ts, none of them NULL. Sessions without such a pair are left out.
 
-def _session_inversions(pdf: pd.DataFrame) -> pd.DataFrame:
-    count = _count_inversions(pdf["item_in_session"].tolist(), pdf["ts"].tolist())
-    return pd.DataFrame({"session_id": [pdf["session_id"].iloc[0]], "out_of_order": [count]})
+    Two different positions agree in their leading bits up to one bit, where the smaller has 0 and the larger 1. So each
+    row is listed once for each bit, with the bits before it as its group, and every pair meets in exactly one
+    group. There, each row with a 0 counts the earlier rows with a 1, which ``running_count`` does in time buckets.
+    """
+    before = previous_values(
+        rows, ["session_id"], sort_keys("item_in_session", ["ts"]), ["ts"], ts="item_in_session", bucket_ms=4096
+    )
+    mixed = before.where(F.col("prev_ts") > F.col("ts")).select("session_id").distinct()
+    rows = rows.join(mixed, "session_id", "left_semi")
+    first = rows.groupBy("session_id").agg(
+        F.min("item_in_session").cast("long").alias("least"), F.max("item_in_session").cast("long").alias("most")
+    )
+    bits = F.sequence(F.lit(0), F.length(F.bin(F.col("most") - F.col("least"))) - 1)
+    position = F.col("item_in_session") - F.col("least")
+    listed = rows.join(first, "session_id").select("session_id", "ts", position.alias("position"), F.explode(bits).alias("bit"))
+    ahead = F.call_function("shiftright", F.col("position"), F.col("bit"))
+    listed = listed.select("session_id", "ts", "bit", F.call_function("div", ahead, F.lit(2)).alias("lead"), (ahead % 2 == 1).alias("larger"))
+    counted = running_count(listed, ["session_id", "bit", "lead"], sort_keys("ts", ["larger"]), "larger", "pairs")
+    return counted.where(~F.col("larger")).groupBy("session_id").agg(F.sum("pairs").alias("out_of_order"))
 
 
 def session_sequence_gaps_of(events: DataFrame) -> DataFrame:
@@ -182,13 +182,8 @@ def session_sequence_gaps_of(events: DataFrame) -> DataFrame:
         F.when(F.col("max_item") >= 0, F.col("max_item").cast("long") + 1 - F.col("__held")).otherwise(F.lit(0)).alias("missing_items"),
         (F.col("events") - F.col("__items")).alias("repeated_items"),
     )
-    # Inversions are counted per session with an O(n log n) scan; a session is one
-    # user's visit, so its rows are few compared with the log.
     timed = rows.where(F.col("ts").isNotNull()).select("session_id", "item_in_session", "ts")
-    inversions = timed.groupBy("session_id").applyInPandas(
-        _session_inversions, schema="session_id string, out_of_order long"
-    )
-    out = stats.join(inversions, "session_id", "left").withColumn("out_of_order", F.coalesce("out_of_order", F.lit(0)))
+    out = stats.join(out_of_order_pairs(timed), "session_id", "left").withColumn("out_of_order", F.coalesce("out_of_order", F.lit(0)))
     flagged = (F.col("missing_items") > 0) | (F.col("repeated_items") > 0) | (F.col("out_of_order") > 0)
     return out.where(flagged).select("session_id", "events", "max_item", "missing_items", "repeated_items", "out_of_order")
 

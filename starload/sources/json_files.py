@@ -1,9 +1,10 @@
 """Reading JSON text files found at any depth under a folder, one record per line.
 
-Files are read whole (one task row per file, so lines keep their position)
-and split on newlines.  Each non-blank line becomes one row carrying its file
-path, its 1-based line number and its 1-based position among the file's
-non-blank lines.  Nested folders are included (``recursiveFileLookup``).
+``read_lines`` gives the lines alone, and a large file is split over several
+tasks.  Where a line's position matters, ``read_json_lines`` reads each file
+whole: every non-blank line becomes one row carrying its file path, its
+1-based line number and its 1-based position among the file's non-blank lines.
+Nested folders are included (``recursiveFileLookup``).
 """
 
 from __future__ import annotations
@@ -32,13 +33,18 @@ def relative_path(uri: F.Column, base: str) -> F.Column:
     return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``(line)``: the non-blank lines of every file at any depth under ``folder``, without their positions."""
+    files = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder)
+    return files.select(F.col("value").alias("line")).where(~F.col("line").rlike(BLANK))
+
+
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_uri, text)``: one row per file at any depth under ``folder``."""
-    return (
-        spark.read.option("recursiveFileLookup", True)
-        .text(folder, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("file_uri"), F.col("value").alias("text"))
-    )
+    # The path comes percent-encoded, but with a plain "+".
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    files = spark.read.option("recursiveFileLookup", True).text(folder, wholetext=True)
+    return files.select(path.alias("file_uri"), F.col("value").alias("text"))
 
 
 def split_lines(files: DataFrame, base: str, keep_blank: bool = False) -> DataFrame:
@@ -86,4 +92,4 @@ def stream_text_files(spark: SparkSession, folder: str, max_files_per_trigger: i
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(folder)
-    return files.select(F.col("path").alias("file_uri"), F.decode(F.col("content"), "UTF-8").alias("text"))
+    return files.select(F.col("path").alias("file_uri"), F.col("content").cast("string").alias("text"))

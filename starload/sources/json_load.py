@@ -1,6 +1,6 @@
 """Schema-driven JSON loading: mapping, type coercion, truncation and an error budget.
 
-* ``parse_records`` (S1/S2/S4) turns raw JSON lines into typed columns.  Every
+* ``parse_records`` turns raw JSON lines into typed columns.  Every
   value is first taken out as text (through a VARIANT, so integer JSON numbers
   in text columns keep their digits) and then converted with ``try_cast``:
   quoted numbers convert, ``""``, ``null`` or a missing key give NULL, and a
@@ -9,19 +9,20 @@
 * ``json_paths`` / ``column_paths`` give the two mappings: an explicit list
   of JSON paths (the n-th path fills the n-th column) or top-level keys equal
   to the column names.
-* ``truncate_utf8`` (S5) cuts a string to its longest prefix of at most
+* ``truncate_utf8`` cuts a string to its longest prefix of at most
   ``max_bytes`` UTF-8 bytes that ends on a whole character.
-* ``apply_error_budget`` (S6) splits good and bad records and fails the load
+* ``apply_error_budget`` splits good and bad records and fails the load
   when the bad records reach the budget.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,8 +55,33 @@ def truncate_utf8(c: Column, max_bytes: int = MAX_STRING_BYTES) -> Column:
     return F.when(F.octet_length(c) > max_bytes, shortened).otherwise(c)
 
 
-def _is_object(line: Column, parsed: Column) -> Column:
-    return parsed.isNotNull() & line.rlike(r"^\s*\{")
+@contextmanager
+def _repeated_keys(spark: SparkSession) -> Iterator[None]:
+    """Plans made inside accept JSON objects that repeat a key; the last value counts."""
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
+def with_object(lines: DataFrame, line_col: str, name: str) -> DataFrame:
+    """Add ``name``: the line as a VARIANT if it is exactly one JSON object in valid UTF-8, else NULL."""
+    line = F.col(line_col)
+    # Spark's parser ignores what follows a value. Inside brackets such text is an error, unless it starts with a comma
+    # (a second element) or a bracket of its own (which braces then do not accept).
+    listed = F.try_parse_json(F.concat(F.lit("["), F.when(F.is_valid_utf8(line), line), F.lit("]")))
+    held = F.try_parse_json(F.concat(F.lit('{"line":'), line, F.lit("}")))
+    single = F.try_variant_get(F.col(name), "$[1]", "variant").isNull() & (~line.rlike(r"\}\s*\]") | held.isNotNull())
+    with _repeated_keys(lines.sparkSession):
+        return lines.withColumn(name, listed).withColumn(
+            name, F.when(line.rlike(r"^\s*\{") & single, F.try_variant_get(F.col(name), "$[0]", "variant"))
+        )
 
 
 def parse_records(
@@ -77,8 +103,7 @@ def parse_records(
     """
     if len(paths) != len(schema.fields):
         raise ValueError(f"{len(paths)} JSON paths given for {len(schema.fields)} columns")
-    line = F.col(line_col)
-    parsed = lines.select(*keep, line.alias(RAW), F.try_parse_json(line).alias("_v"))
+    parsed = with_object(lines.select(*keep, F.col(line_col).alias(RAW)), RAW, "_v")
     typed, bad_value, too_long = [], [], []
     for field, path in zip(schema.fields, paths):
         text = F.try_variant_get(F.col("_v"), path, "string")
@@ -91,7 +116,7 @@ def parse_records(
                 too_long.append((field.name, F.coalesce(F.octet_length(text) > max_bytes, F.lit(False))))
         else:
             value = text.try_cast(field.dataType)
-            failed = text.isNotNull() & (F.trim(text) != "") & value.isNull()
+            failed = text.isNotNull() & (text != "") & value.isNull()
             bad_value.append((field.name, failed))
         typed.append(value.alias(field.name))
 
@@ -106,9 +131,8 @@ def parse_records(
 
     any_bad, bad_name = first(bad_value)
     any_long, long_name = first(too_long)
-    obj = _is_object(F.col(RAW), F.col("_v"))
     error = (
-        F.when(~obj, F.struct(F.lit("not_object").alias("reason"), F.lit(None).cast("string").alias("column_name")))
+        F.when(F.col("_v").isNull(), F.struct(F.lit("not_object").alias("reason"), F.lit(None).cast("string").alias("column_name")))
         .when(any_bad, F.struct(F.lit("bad_value").alias("reason"), bad_name.alias("column_name")))
         .when(any_long, F.struct(F.lit("too_long").alias("reason"), long_name.alias("column_name")))
     )
