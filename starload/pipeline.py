@@ -19,11 +19,15 @@ nothing (except plays whose ``ts`` is NULL, which no stored key can equal).
 Command line::
 
     python -m starload.pipeline --log-data DIR --song-data DIR --warehouse DIR
+
+``merge_song_catalog``, ``merge_user_levels`` and ``write_level_history`` keep
+dimensions up to date where appending new keys is not enough.
 """
 
 from __future__ import annotations
 
 import argparse
+import json
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -32,8 +36,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starload import schemas
 from starload.operators import star
-from starload.sources.json_files import read_json_lines
+from starload.operators.merge import merge_songs
+from starload.plans.sessions import upsert_user_levels_of, user_level_history_of
+from starload.session import ensure_checkpoint_dir
+from starload.sources.json_files import read_json_lines, read_lines
 from starload.sources.json_load import (
+    ERROR,
     LoadError,
     apply_error_budget,
     column_paths,
@@ -45,12 +53,12 @@ from starload.warehouse import Warehouse
 POSITION = ("file_path", "line_no", "record_no")
 
 
-def parse_log_lines(lines: DataFrame) -> DataFrame:
-    """Activity-log lines mapped to staging_events columns, with ``_error``."""
+def parse_log_lines(lines: DataFrame, paths: Sequence[str] = schemas.LOG_JSON_PATHS) -> DataFrame:
+    """Activity-log lines mapped to staging_events columns, with ``_error``; the n-th path fills the n-th column."""
     return parse_records(
         lines,
         schemas.STAGING_EVENTS.schema,
-        schemas.LOG_JSON_PATHS,
+        paths,
         max_bytes=schemas.MAX_STRING_BYTES,
         truncate=False,
         keep=[c for c in POSITION if c in lines.columns],
@@ -82,8 +90,6 @@ def stage_events_with_quarantine(
     from pyspark import StorageLevel
     from pyspark.sql import functions as F
 
-    from starload.sources.json_load import ERROR
-
     parsed = parse_log_lines(read_json_lines(wh.spark, folder, relative_to)).persist(StorageLevel.MEMORY_AND_DISK)
     good = parsed.where(F.col(ERROR).isNull()).select(*schemas.STAGING_EVENTS.columns)
     bad = parsed.where(F.col(ERROR).isNotNull()).select(
@@ -98,11 +104,17 @@ def stage_events_with_quarantine(
 
 
 def stage_events(
-    wh: Warehouse, folder: str, relative_to: str | None = None, mode: str = "append"
+    wh: Warehouse,
+    folder: str,
+    mode: str = "append",
+    paths: Sequence[str] = schemas.LOG_JSON_PATHS,
+    multiline: bool = False,
 ) -> None:
-    """Load every activity-log file under ``folder``; any bad line fails the whole load."""
-    lines = read_json_lines(wh.spark, folder, relative_to)
-    parsed = parse_log_lines(lines)
+    """Load every activity-log file under ``folder``; any bad line fails the whole load.
+
+    ``paths`` are the JSON paths that fill the columns, in their order. With ``multiline``, each file is one record.
+    """
+    parsed = parse_log_lines(read_lines(wh.spark, folder, multiline), paths)
     rows = fail_on_error(parsed, schemas.STAGING_EVENTS.columns, what="log line")
     _stage(wh, "staging_events", rows, mode)
 
@@ -128,8 +140,6 @@ def stage_songs(
     """
     from pyspark.sql import functions as F
 
-    from starload.sources.json_load import ERROR
-
     lines = read_json_lines(wh.spark, folder, relative_to)
     parsed = parse_song_lines(lines)
     result = apply_error_budget(parsed, schemas.STAGING_SONGS.columns, max_errors)
@@ -210,8 +220,6 @@ def append_new(wh: Warehouse, name: str) -> DataFrame:
     evaluating the builder again afterwards would compare against the filled
     target and find nothing new.
     """
-    from starload.session import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(wh.spark)
     rows = wh.conform(name, LOADS[name](wh))
     from starload.operators.guards import require_not_null
@@ -221,6 +229,35 @@ def append_new(wh: Warehouse, name: str) -> DataFrame:
     return rows
 
 
+def merge_song_catalog(wh: Warehouse, folder: str, relative_to: str | None = None) -> DataFrame:
+    """Update known songs from the song files under ``folder`` and insert new ones.
+
+    Bad records are left out. Returns the ``songs`` table after the merge, with the ``source`` of each row.
+    """
+    ensure_checkpoint_dir(wh.spark)
+    parsed = parse_song_lines(read_json_lines(wh.spark, folder, relative_to))
+    merged = merge_songs(parsed.where(parsed[ERROR].isNull()), wh.table("songs")).checkpoint()
+    wh.replace("songs", merged.select(*schemas.SONGS.columns))
+    return merged
+
+
+def merge_user_levels(wh: Warehouse) -> DataFrame:
+    """Give each user of the staged plays the attributes of their latest play, and insert new users.
+
+    Returns the ``users`` table after the merge, one row per user, with a ``changed`` mark.
+    """
+    ensure_checkpoint_dir(wh.spark)
+    merged = upsert_user_levels_of(wh.table("staging_events"), wh.table("users")).checkpoint()
+    wh.replace("users", merged.select(*schemas.USERS.columns))
+    return merged
+
+
+def write_level_history(wh: Warehouse) -> DataFrame:
+    """Write ``user_level_history`` from the staged events, in place of what it held, and return it."""
+    wh.replace("user_level_history", user_level_history_of(wh.table("staging_events")))
+    return wh.table("user_level_history")
+
+
 def populate(wh: Warehouse, tables: Sequence[str] = tuple(LOADS)) -> dict[str, int]:
     """Run the table loads in order, stopping at the first failure (which propagates)."""
     return {name: load_table(wh, name) for name in tables}
@@ -244,16 +281,19 @@ def run(
     relative_to: str | None = None,
     max_errors: int = schemas.SONG_ERROR_BUDGET,
     reset: bool = False,
+    log_paths: Sequence[str] = schemas.LOG_JSON_PATHS,
+    multiline: bool = False,
 ) -> RunResult:
     """Stage events then songs, then add what is new to the five tables; stop at the first failure.
 
     The staging tables hold this run's files only; records staged twice would match twice. The five tables keep
-    their rows, and absent ones are created. ``reset`` empties all tables first.
+    their rows, and absent ones are created. ``reset`` empties all tables first. ``log_paths`` and ``multiline`` are
+    those of ``stage_events``.
     """
     result = RunResult()
     steps: list[tuple[str, Callable[[], object]]] = [
         ("tables", wh.reset if reset else wh.create_missing),
-        ("staging_events", lambda: stage_events(wh, log_folder, relative_to, mode="overwrite")),
+        ("staging_events", lambda: stage_events(wh, log_folder, "overwrite", log_paths, multiline)),
         ("staging_songs", lambda: stage_songs(wh, song_folder, relative_to, mode="overwrite", max_errors=max_errors)),
     ]
     steps += [(name, (lambda n=name: result.appended.__setitem__(n, load_table(wh, n)))) for name in LOADS]
@@ -266,6 +306,11 @@ def run(
     return result
 
 
+def read_json_paths(spark: SparkSession, file: str) -> list[str]:
+    """The paths that a mapping file lists, in column order: ``{"jsonpaths": ["$['artist']", ...]}``."""
+    return json.loads(spark.read.text(file, wholetext=True).first().value)["jsonpaths"]
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     parser = argparse.ArgumentParser(description=__doc__.split("\n\n")[0])
     parser.add_argument("--log-data", required=True, help="folder of activity-log JSON files")
@@ -273,6 +318,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     parser.add_argument("--warehouse", required=True, help="root folder of the warehouse tables")
     parser.add_argument("--database", default="starload", help="catalog database of the tables")
     parser.add_argument("--max-errors", type=int, default=schemas.SONG_ERROR_BUDGET)
+    parser.add_argument("--log-json-paths", help="file mapping log keys to columns: {\"jsonpaths\": [...]}")
+    parser.add_argument("--multiline", action="store_true", help="each log file is one record over several lines")
     parser.add_argument("--reset", action="store_true", help="empty all tables before the load")
     args = parser.parse_args(argv)
     if spark is None:
@@ -280,7 +327,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
         spark = build_session("starload-pipeline")
     wh = Warehouse(spark, args.warehouse, args.database)
-    result = run(wh, args.log_data, args.song_data, max_errors=args.max_errors, reset=args.reset)
+    paths = read_json_paths(spark, args.log_json_paths) if args.log_json_paths else schemas.LOG_JSON_PATHS
+    result = run(
+        wh, args.log_data, args.song_data, max_errors=args.max_errors, reset=args.reset, log_paths=paths, multiline=args.multiline
+    )
     for row in wh.row_counts().collect():
         print(f"{row.table_name}\t{row.row_count}")
     if not result.ok:

@@ -125,7 +125,7 @@ MAX_STRING_BYTES = 256
 # Bad song records the song load may skip before it fails.
 SONG_ERROR_BUDGET = 250
 
-# Side tables of the loads: lines and records that were set aside, with where and why.
+# Side tables: lines and records that were set aside, with where and why.
 EVENT_QUARANTINE = TableSpec(
     "staging_events_quarantine",
     struct_type("file_path string, line_no bigint, reason string, column_name string"),
@@ -134,4 +134,9 @@ SONG_REJECTS = TableSpec(
     "staging_songs_rejects",
     struct_type("file_path string, record_no int, reason string, column_name string, load_failed boolean"),
 )
-SIDE_TABLES = (EVENT_QUARANTINE, SONG_REJECTS)
+# Periods that users spent on one subscription level.
+USER_LEVEL_HISTORY = TableSpec(
+    "user_level_history",
+    struct_type("user_id int, level string, valid_from bigint, valid_to bigint, is_current boolean"),
+)
+SIDE_TABLES = (EVENT_QUARANTINE, SONG_REJECTS, USER_LEVEL_HISTORY)

@@ -33,8 +33,13 @@ def relative_path(uri: F.Column, base: str) -> F.Column:
     return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``(line)``: the non-blank lines of every file at any depth under ``folder``, without their positions."""
+def read_lines(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
+    """``(line)``: the non-blank lines of every file at any depth under ``folder``, without their positions.
+
+    With ``multiline``, a file is one record that may go over several lines.
+    """
+    if multiline:
+        return read_text_files(spark, folder).select(F.col("text").alias("line"))
     files = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder)
     return files.select(F.col("value").alias("line")).where(~F.col("line").rlike(BLANK))
 
@@ -47,6 +52,14 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(path.alias("file_uri"), F.col("value").alias("text"))
 
 
+def _lines(text: F.Column) -> F.Column:
+    """The lines of a text. ``split`` replaces bytes that are not UTF-8, so such a text is split byte by byte to keep them."""
+    single = "ISO-8859-1"
+    pieces = F.split(F.decode(text.cast("binary"), single), "\n")
+    kept = F.transform(pieces, lambda piece: F.encode(piece, single).cast("string"))
+    return F.when(F.is_valid_utf8(text), F.split(text, "\n")).otherwise(kept)
+
+
 def split_lines(files: DataFrame, base: str, keep_blank: bool = False) -> DataFrame:
     """``(file_path, line_no, record_no, line)`` from ``(file_uri, text)`` rows, one per file.
 
@@ -54,7 +67,7 @@ def split_lines(files: DataFrame, base: str, keep_blank: bool = False) -> DataFr
     non-blank lines only; blank lines are dropped unless ``keep_blank`` is
     set, in which case ``record_no`` is NULL.
     """
-    lines = F.split(F.col("text"), "\n")
+    lines = _lines(F.col("text"))
     numbered = F.arrays_zip(lines.alias("line"), F.sequence(F.lit(1), F.size(lines)).alias("line_no"))
     kept = numbered if keep_blank else F.filter(numbered, lambda z: ~z["line"].rlike(BLANK))
     rows = files.select(relative_path(F.col("file_uri"), base).alias("file_path"), F.posexplode(kept))

@@ -55,7 +55,7 @@ def test_event_mapping_and_conversions(spark, scratch, wh):
     root = os.path.join(scratch, "files")
     _write(root, "log_data/2018/11/a.json", _event() + "\n   \n" + _event(userId="", itemInSession="3") + "\n")
     _write(root, "log_data/deeper/still/b.json", _event(sessionId=17, extra="ignored"))
-    pipeline.stage_events(wh, os.path.join(root, "log_data"), relative_to=root)
+    pipeline.stage_events(wh, os.path.join(root, "log_data"))
     rows = wh.table("staging_events")
     assert rows.count() == 3
     assert sorted_rows(rows, "user_id", "session_id", "item_in_session") == [(39, "10", 0), (39, "17", 0), (None, "10", 3)]
@@ -70,7 +70,7 @@ def test_one_bad_event_fails_the_load_and_writes_nothing(spark, scratch, wh, bad
     root = os.path.join(scratch, "files")
     _write(root, "log_data/a.json", _event() + "\n" + bad + "\n")
     with pytest.raises(Exception):
-        pipeline.stage_events(wh, os.path.join(root, "log_data"), relative_to=root)
+        pipeline.stage_events(wh, os.path.join(root, "log_data"))
     assert wh.count("staging_events") == 0
 
 
