@@ -18,7 +18,7 @@ from starload.llm.mixing import MixRule, mix_sources, mix_weights
 from starload.llm.near_duplicates import near_duplicates
 from starload.llm.page_layouts import labelled_pages
 from starload.llm.quality import fit_quality, score_quality
-from starload.llm.repeated_passages import repeated_passages
+from starload.llm.repeated_passages import PassageRule, repeated_passages
 from starload.llm.token_files import decode_blocks, encode_blocks, read_token_files, write_token_files
 from starload.llm.warc import capture_list, read_archives, write_archives
 
@@ -80,17 +80,20 @@ def test_exact_duplicates_keep_one_row(spark, texts):
     assert {r.doc_id: (r.keep_id, r.group_size) for r in rows} == best
 
 
-def test_repeated_passages_equal_all_windows(spark, texts):
-    texts = [(n, t) for n, (_, t) in enumerate(texts)]
+@pytest.mark.parametrize("together", [50_000, 3])
+def test_repeated_passages_equal_all_windows(spark, texts, together):
+    rng = random.Random(4)
+    middle, heads, tails = _text(rng, 30), [_text(rng, 22) for _ in range(9)], [_text(rng, 22) for _ in range(9)]
+    texts = texts + [(0, f"{rng.choice(heads)} {middle} {rng.choice(tails)} {_text(rng, 5)}") for _ in range(60)]
+    texts = [(n, t) for n, (_, t) in enumerate(texts + [(0, "again " * 120), (0, "again " * 90)])]
     owners = defaultdict(set)
     for i, text in texts:
         for window in _windows(text, 50):
             owners[window].add(i)
     want = {(i, at + k) for i, t in texts for at, w in enumerate(_windows(t, 50)) if len(owners[w]) > 1 for k in range(50)}
-    rows = repeated_passages(_docs(spark, texts)).collect()
+    rows = repeated_passages(_docs(spark, texts), PassageRule(together=together)).collect()
     got = {(r.doc_id, r.start_word + k) for r in rows for k in range(r.n_words)}
-    assert {i for i, _ in got} == {i for i, _ in want} and got <= want
-    assert len(want - got) <= 0.02 * len(want)
+    assert got == want and all(r.other_id != r.doc_id for r in rows)
 
 
 def test_leaks_are_found_when_edited(spark, texts):
