@@ -50,6 +50,7 @@ from starload.sources.json_load import (
 )
 from starload.warehouse import Warehouse
 
+CANCELLED_PAGE = "Cancellation Confirmation"
 POSITION = ("file_path", "line_no", "record_no")
 
 
@@ -258,11 +259,53 @@ def write_level_history(wh: Warehouse) -> DataFrame:
     return wh.table("user_level_history")
 
 
+def erase_cancelled_users(wh: Warehouse) -> DataFrame:
+    """Remove every user who cancelled their account from the staged events, the fact and the users.
+
+    Returns the erased ``user_id``s with the number of rows that left each table. The staged events, which tell who
+    cancelled, are rewritten last: after a failure, the next call finishes the work.
+    """
+    from pyspark.sql import functions as F
+
+    ensure_checkpoint_dir(wh.spark)
+    removed_from = {"songplays": "songplays_removed", "users": "users_removed", "staging_events": "events_removed"}
+    cancelled = wh.table("staging_events").where(F.col("page") == CANCELLED_PAGE).select("user_id").distinct()
+    held = [wh.table(name).select("user_id", F.lit(name).alias("name")) for name in removed_from]
+    erased = (
+        held[0].union(held[1]).union(held[2])
+        .join(cancelled, "user_id", "left_semi")
+        .groupBy("user_id")
+        .agg(*(F.count_if(F.col("name") == name).alias(column) for name, column in removed_from.items()))
+        .select("user_id", "events_removed", "songplays_removed", "users_removed")
+        .checkpoint()
+    )
+    if not erased.isEmpty():
+        for name in removed_from:
+            kept = wh.table(name).join(erased.select("user_id"), "user_id", "left_anti")
+            wh.replace(name, kept.select(*wh.spec(name).columns))
+    return erased
+
+
 def populate(wh: Warehouse, tables: Sequence[str] = tuple(LOADS)) -> dict[str, int]:
     """Run the table loads in order, stopping at the first failure (which propagates)."""
     return {name: load_table(wh, name) for name in tables}
 
 
+def load_delivery(wh: Warehouse, log_folder: str, song_folder: str | None = None) -> dict[str, int]:
+    """Add newly delivered files to staging, and what is new in staging to the five tables.
+
+    Returns the number of rows appended to each table. The tables must exist and keep their rows; the first failure
+    propagates.
+    """
+    wh.open()
+    staging = ("staging_events", "staging_songs")
+    before = {name: wh.count(name) for name in staging}
+    stage_events(wh, log_folder)
+    if song_folder is not None:
+        stage_songs(wh, song_folder)
+    return {name: wh.count(name) - before[name] for name in staging} | populate(wh)
+
+
 @dataclass
 class RunResult:
     appended: dict[str, int] = field(default_factory=dict)

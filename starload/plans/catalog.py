@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from starload.functions.timeparts import utc_date
 from starload.operators import star
-from starload.operators.guards import null_counts
-from starload.plans.common import is_play, listen_events, share, total_over_all
+from starload.operators.guards import null_counts, value_range, within
+from starload.plans.common import is_play, listen_events, play_rows, share, total_over_all
 from starload.sources.tables import read_table
 
 MATCH_KEYS = ("title", "artist_name", "duration")
@@ -109,10 +109,6 @@ def catalog_fanout_report(spark: SparkSession, folder: str) -> DataFrame:
     return catalog_fanout_report_of(song_catalog(spark, folder))
 
 
-# Mismatch reasons, from nearest to farthest.
-UNMATCHED_REASONS = ("matched", "length_differs", "artist_differs", "case_differs", "unknown_title")
-
-
 def unmatched_plays_report_of(events: DataFrame, songs: DataFrame) -> DataFrame:
     plays = events.where(is_play()).groupBy("song", "artist", "length").agg(F.count(F.lit(1)).alias("n"))
     full = catalogue_keys(songs, "title", "artist_name", "duration").withColumn("m3", F.lit(True))
@@ -140,9 +136,51 @@ def unmatched_plays_report(spark: SparkSession, folder: str) -> DataFrame:
     return unmatched_plays_report_of(listen_events(spark, folder), song_catalog(spark, folder))
 
 
+def near_miss_song_links_of(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """For each unmatched (song, artist, length) of plays, the catalogue song within a second that only spelling keeps apart.
+
+    Titles and artists are compared without outer spaces and letter case. Both sides are reduced to distinct values
+    first, and meet by the whole second of their duration, so a common title does not meet all its versions.
+    """
+    def plain(name: str):
+        return F.lower(F.trim(name))
+
+    plays = play_rows(events, "song", "artist", "length").groupBy("song", "artist", "length").agg(F.count(F.lit(1)).alias("plays"))
+    exact = catalogue_keys(songs, "title", "artist_name", "duration").toDF("song", "artist", "length")
+    unmatched = plays.join(exact, ["song", "artist", "length"], "left_anti")
+    second = F.floor("length")
+    wanted = unmatched.select(
+        "*",
+        plain("song").alias("_title"),
+        plain("artist").alias("_artist"),
+        F.explode(F.array(second - 1, second, second + 1)).alias("_second"),
+    )
+    known = (
+        songs.where(F.col("song_id").isNotNull())
+        .groupBy(plain("title").alias("_title"), plain("artist_name").alias("_artist"), "duration")
+        .agg(F.min("song_id").alias("song_id"))
+        .withColumn("_second", F.floor("duration"))
+    )
+    off = F.abs(F.col("length") - F.col("duration"))
+    nearest = F.min(F.struct(off.alias("seconds_off"), "song_id"))
+    return (
+        wanted.join(known, ["_title", "_artist", "_second"])
+        .where(off <= 1)
+        .groupBy("song", "artist", "length", "plays")
+        .agg(nearest.alias("near"))
+        .select("song", "artist", "length", "plays", "near.song_id", "near.seconds_off")
+    )
+
+
+def near_miss_song_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The song meant by plays that miss the catalogue by letter case, outer spaces or up to a second of length."""
+    return near_miss_song_links_of(listen_events(spark, folder), song_catalog(spark, folder))
+
+
 def redelivered_plays_of(events: DataFrame, songs: DataFrame, fact: DataFrame) -> DataFrame:
     candidates = star.match_songs(events, songs)
     keys = list(star.FACT_GUARD_KEYS)
+    fact = within(fact, "start_time", value_range(star.plays(events), "ts"))
     stored = fact.groupBy(*keys).agg(F.min("songplay_id").alias("prior_songplay_id"))
     held = candidates.join(stored, keys, "inner")
     return held.select("start_time", "user_id", "session_id", "song_id", "prior_songplay_id")
@@ -194,6 +232,20 @@ FROM listen_events e JOIN song_catalog s
 WHERE e.page = 'NextSong'
 """
 
+NEAR_MISS_SONG_LINKS_SQL = """
+WITH plays AS (
+  SELECT song, artist, length, count(*) AS plays FROM listen_events e
+  WHERE page = 'NextSong' AND song IS NOT NULL AND artist IS NOT NULL AND length IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM song_catalog s WHERE s.title = e.song AND s.artist_name = e.artist AND s.duration = e.length)
+  GROUP BY ALL
+)
+SELECT song, artist, length, plays, song_id, abs(length - duration) AS seconds_off
+FROM plays JOIN song_catalog ON lower(trim(song, ' ')) = lower(trim(title, ' '))
+  AND lower(trim(artist, ' ')) = lower(trim(artist_name, ' ')) AND abs(length - duration) <= 1
+WHERE song_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY song, artist, length ORDER BY abs(length - duration), song_id) = 1
+"""
+
 MATCH_RATE_BY_DAY_SQL = f"""
 SELECT {_DAY} AS day, count(*) AS plays,
        count(*) FILTER (WHERE EXISTS (SELECT 1 FROM song_catalog s

@@ -6,7 +6,8 @@ import os
 import pytest
 
 from starload import pipeline
-from starload.plans import activity
+from starload.plans import activity, catalog
+from starload.streaming.events import stream_songplays
 from starload.warehouse import Warehouse
 
 
@@ -79,3 +80,62 @@ def test_sample_does_not_depend_on_file_splits(spark, data_dir):
         samples.append(sorted(map(str, rows)))
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert samples[0] == samples[1] and samples[0]
+
+
+def test_deliveries_add_to_the_same_tables(wh, scratch, spark):
+    songs = _write(f"{scratch}/songs", "one", [_song(1)])
+    first = pipeline.load_delivery(wh, _write(f"{scratch}/monday", "a", [_play(1, 1000), _play(2, 2000)]), songs)
+    assert first == {"staging_events": 2, "staging_songs": 1, "songplays": 1, "users": 1, "songs": 1, "artists": 1, "time": 2}
+    second = pipeline.load_delivery(wh, _write(f"{scratch}/tuesday", "a", [_play(1, 3000)]))
+    assert second == {"staging_events": 1, "staging_songs": 0, "songplays": 1, "users": 0, "songs": 0, "artists": 0, "time": 1}
+    pipeline.stage_songs(wh, _write(f"{scratch}/late", "two", [_song(2)]))
+    assert [(r.songplay_id, r.start_time, r.song_id) for r in pipeline.append_new(wh, "songplays").collect()] == [(2, 2000, "S2")]
+    with pytest.raises(FileNotFoundError):
+        pipeline.load_delivery(Warehouse(spark, f"{scratch}/none", f"{wh.database}_none"), f"{scratch}/monday")
+
+
+def test_cancelled_users_leave_all_tables(wh, scratch):
+    left = [_play(1, ts) | {"userId": user} for ts, user in ((1000, "8"), (5000, "8"), (1000, "7"), (1000, None))]
+    left[1]["page"] = "Cancellation Confirmation"
+    pipeline.stage_events(wh, _write(f"{scratch}/logs", "a", [*left, left[0]]))
+    wh.append("users", wh.table("staging_events").where("user_id = 8").select(*wh.spec("users").columns))
+    assert [tuple(r) for r in pipeline.erase_cancelled_users(wh).collect()] == [(8, 3, 0, 3)]
+    assert sorted(str(r.user_id) for r in wh.table("staging_events").collect()) == ["7", "None"]
+    assert wh.count("users") == 0 and pipeline.erase_cancelled_users(wh).count() == 0
+
+
+def test_near_misses_name_the_nearest_song(wh, scratch):
+    pipeline.stage_songs(wh, _write(f"{scratch}/songs", "a", [_song(1), _song(1) | {"song_id": "S0", "duration": 101.25}, _song(2)]))
+    plays = [_play(1, 1) | {"song": " SONG 1", "length": 101.0}, _play(1, 2), _play(2, 3) | {"length": 101.75}]
+    pipeline.stage_events(wh, _write(f"{scratch}/logs", "a", [plays[0], *plays]))
+    links = catalog.near_miss_song_links_of(wh.table("staging_events"), wh.table("staging_songs"))
+    assert [tuple(r) for r in links.collect()] == [(" SONG 1", "Artist 1", 101.0, 2, "S0", 0.25)]
+
+
+def test_streamed_plays_are_appended_once_after_a_failure(wh, scratch, spark, monkeypatch):
+    pipeline.stage_songs(wh, _write(f"{scratch}/songs", "a", [_song(1), _song(1) | {"song_id": "S9"}]))
+    pipeline.load_delivery(wh, _write(f"{scratch}/logs", "a", [_play(1, 1000)]))
+    songs, append = wh.table("staging_songs"), wh.append
+
+    def deliver(*times):
+        pipeline.stage_events(wh, _write(f"{scratch}/new-{times[0]}", "a", [_play(1, ts) for ts in times]), mode="overwrite")
+        wh.table("staging_events").coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+
+    def run():
+        stream = spark.readStream.schema(wh.spec("staging_events").schema).parquet(f"{scratch}/in")
+        stream_songplays(stream, songs, wh, f"{scratch}/batches", f"{scratch}/checkpoint")
+
+    def append_then_fail(name, rows):
+        append(name, rows)
+        raise RuntimeError("lost after the append")
+
+    deliver(1000, 2000)
+    monkeypatch.setattr(wh, "append", append_then_fail)
+    with pytest.raises(Exception, match="lost after the append"):
+        run()
+    monkeypatch.setattr(wh, "append", append)
+    run()
+    deliver(2000, 3000)
+    run()
+    rows = sorted((r.songplay_id, r.start_time) for r in wh.table("songplays").collect())
+    assert rows == [(0, 1000), (1, 1000), (2, 2000), (3, 2000), (4, 3000), (5, 3000)]
