@@ -79,19 +79,25 @@ def parse_song_lines(lines: DataFrame) -> DataFrame:
 
 
 def stage_events_with_quarantine(
-    wh: Warehouse, folder: str, relative_to: str | None = None, mode: str = "append"
+    wh: Warehouse,
+    folder: str,
+    relative_to: str | None = None,
+    mode: str = "append",
+    paths: Sequence[str] = schemas.LOG_JSON_PATHS,
+    multiline: bool = False,
 ) -> DataFrame:
     """Stage valid activity-log lines and set every invalid line aside with its reason.
 
     Valid lines are appended to staging_events; invalid ones (not an object, a
     value that does not convert, a string over 256 bytes) go to
     ``staging_events_quarantine``.  Blank lines go to neither.  Returns the
-    quarantined lines of this load.
+    quarantined lines of this load.  ``paths`` and ``multiline`` are those of ``stage_events``.
     """
     from pyspark import StorageLevel
     from pyspark.sql import functions as F
 
-    parsed = parse_log_lines(read_json_lines(wh.spark, folder, relative_to)).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = read_json_lines(wh.spark, folder, relative_to, multiline=multiline)
+    parsed = parse_log_lines(lines, paths).persist(StorageLevel.MEMORY_AND_DISK)
     good = parsed.where(F.col(ERROR).isNull()).select(*schemas.STAGING_EVENTS.columns)
     bad = parsed.where(F.col(ERROR).isNotNull()).select(
         "file_path", "line_no", F.col(f"{ERROR}.reason").alias("reason"), F.col(f"{ERROR}.column_name").alias("column_name")
@@ -113,7 +119,8 @@ def stage_events(
 ) -> None:
     """Load every activity-log file under ``folder``; any bad line fails the whole load.
 
-    ``paths`` are the JSON paths that fill the columns, in their order. With ``multiline``, each file is one record.
+    ``paths`` are the JSON paths that fill the columns, in their order. With ``multiline``, a
+    record is an object that may go over several lines.
     """
     parsed = parse_log_lines(read_lines(wh.spark, folder, multiline), paths)
     rows = fail_on_error(parsed, schemas.STAGING_EVENTS.columns, what="log line")
@@ -362,7 +369,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     parser.add_argument("--database", default="starload", help="catalog database of the tables")
     parser.add_argument("--max-errors", type=int, default=schemas.SONG_ERROR_BUDGET)
     parser.add_argument("--log-json-paths", help="file mapping log keys to columns: {\"jsonpaths\": [...]}")
-    parser.add_argument("--multiline", action="store_true", help="each log file is one record over several lines")
+    parser.add_argument("--multiline", action="store_true", help="log records may go over several lines")
     parser.add_argument("--reset", action="store_true", help="empty all tables before the load")
     args = parser.parse_args(argv)
     if spark is None:

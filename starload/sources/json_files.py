@@ -11,10 +11,13 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_STRING_OR_BRACE = re.compile(rb'"[^"\\]*(?:\\.[^"\\]*)*"|[{}]', re.DOTALL)
 BLANK = r"^\s*$"
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?"
 
@@ -36,10 +39,10 @@ def relative_path(uri: F.Column, base: str) -> F.Column:
 def read_lines(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
     """``(line)``: the non-blank lines of every file at any depth under ``folder``, without their positions.
 
-    With ``multiline``, a file is one record that may go over several lines.
+    With ``multiline``, records are JSON objects that may go over several lines (see ``split_objects``).
     """
     if multiline:
-        return read_text_files(spark, folder).select(F.col("text").alias("line"))
+        return split_objects(read_text_files(spark, folder), folder).select("line")
     files = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder)
     return files.select(F.col("value").alias("line")).where(~F.col("line").rlike(BLANK))
 
@@ -82,16 +85,52 @@ def split_lines(files: DataFrame, base: str, keep_blank: bool = False) -> DataFr
     return out
 
 
+def _objects(text: bytes) -> Iterator[tuple[int, bytes]]:
+    """The top-level JSON objects of ``text``, each with the number of the line where the one before it ended."""
+    depth = start = 0
+    line_no = 1
+    for mark in _STRING_OR_BRACE.finditer(text):
+        depth += {b"{": 1, b"}": -1}.get(mark[0], 0)
+        if mark[0] == b"}" and depth <= 0:
+            yield line_no, text[start : mark.end()]
+            line_no += text.count(b"\n", start, mark.end())
+            depth, start = 0, mark.end()
+    if text[start:].strip():
+        yield line_no, text[start:]
+
+
+def split_objects(files: DataFrame, base: str) -> DataFrame:
+    """``(file_path, line_no, record_no, line)``: the JSON objects that follow each other in each file.
+
+    An object may go over several lines; ``line_no`` is the line of its first character. What stands between two
+    objects belongs to the later one, and makes it a bad record unless it is white space.
+    """
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, text in zip(batch["file_path"], batch["text"]):
+                records = [(n + piece[: len(piece) - len(piece.lstrip())].count(b"\n"), piece.strip()) for n, piece in _objects(text)]
+                found = pd.DataFrame(records, columns=["line_no", "line"])
+                yield found.assign(file_path=path, record_no=range(1, len(found) + 1))
+
+    texts = files.select(relative_path(F.col("file_uri"), base).alias("file_path"), F.col("text").cast("binary"))
+    records = texts.mapInPandas(split, "file_path string, line_no long, record_no int, line binary")
+    return records.withColumn("line", F.col("line").cast("string"))
+
+
 def read_json_lines(
     spark: SparkSession,
     folder: str,
     relative_to: str | None = None,
     keep_blank: bool = False,
+    multiline: bool = False,
 ) -> DataFrame:
     """The lines of every file at any depth under ``folder`` (see ``split_lines``).
 
-    ``file_path`` is relative to ``relative_to`` (``folder`` by default).
+    ``file_path`` is relative to ``relative_to`` (``folder`` by default). With ``multiline``, the objects instead of
+    the lines (see ``split_objects``).
     """
+    if multiline:
+        return split_objects(read_text_files(spark, folder), relative_to or folder)
     return split_lines(read_text_files(spark, folder), relative_to or folder, keep_blank)
 
 

@@ -15,8 +15,6 @@ def spark():
         .config("spark.sql.session.timeZone", "America/New_York")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="starload-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -139,3 +139,15 @@ def test_streamed_plays_are_appended_once_after_a_failure(wh, scratch, spark, mo
     run()
     rows = sorted((r.songplay_id, r.start_time) for r in wh.table("songplays").collect())
     assert rows == [(0, 1000), (1, 1000), (2, 2000), (3, 2000), (4, 3000), (5, 3000)]
+
+
+def test_records_over_several_lines(wh, scratch):
+    records = [_play(1, 1000) | {"song": 'a } "quoted" {\n'}, _play(2, 2000), _play(3, 3000) | {"artist": "long" * 65}]
+    text = "\n\n".join(json.dumps(r, indent=2) for r in records) + '\n{"ts": 4000} {"ts": '
+    rejects = pipeline.stage_events_with_quarantine(wh, _write(f"{scratch}/logs", "a", [text]), multiline=True)
+    assert sorted((r.ts, r.song) for r in wh.table("staging_events").collect()) == [
+        (1000, 'a } "quoted" {\n'), (2000, "Song 2"), (4000, None),
+    ]
+    lines = text.split("\n")
+    begins = [n for n, line in enumerate(lines, 1) if line == "{"]
+    assert sorted((r.line_no, r.column_name) for r in rejects.collect()) == [(begins[2], "artist"), (len(lines), None)]
