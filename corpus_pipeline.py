@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 
 from starload.llm.decontamination import leaked_items
 from starload.llm.mixing import MixRule, mix_sources
-from starload.llm.near_duplicates import near_duplicates
+from starload.llm.near_duplicates import NearDuplicateRule, near_duplicates
 from starload.llm.quality import fit_quality, score_quality
 from starload.llm.tables import read, store
 from starload.llm.token_files import tokenised_documents
 
+#: Copies with four fifths of their shingles in common are too much alike for one corpus. The less alike a pair may be, the more
+#: bands it takes to find it as surely.
+ALIKE = NearDuplicateRule(percent=80, bands=36)
+
 
 def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose doc_id is in ``ids``; those without an id match each other."""
@@ -34,7 +38,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
     Where rows repeat the doc_id that stays, one of those rows stays.
     """
-    groups = store(near_duplicates(docs).where("kept").select("doc_id"), "kept-documents")
+    groups = store(near_duplicates(docs, ALIKE).where("kept").select("doc_id"), "kept-documents")
     repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
     return _only(docs, groups.join(repeated, "doc_id", "left_anti")).unionByName(
         _only(docs, repeated).dropDuplicates(["doc_id"])
