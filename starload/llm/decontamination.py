@@ -2,9 +2,9 @@
 
 1. Every run of a few words of every test item is a seed. Documents are scanned once for seeds, and the passage
    around each cluster of hits is cut out.
-2. Seeds that turn up in far more documents than most others of their item are common phrases and are
-   put aside; passages that hold a rare seed remain.
-3. Smith-Waterman alignment of the item's words with the passage's words scores what remains. Replaced,
+2. Many passages only share a common phrase with the item. An alignment never scores more than the number of the item's
+   words that the passage has anywhere, so passages with too few of them are done with.
+3. Smith-Waterman alignment of the item's words with the passage's words scores all others. Replaced,
    added or missing words cost half of what an equal word gains.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +26,13 @@ from starload.llm.words import hash_words, ngrams
 @dataclass(frozen=True)
 class LeakRule:
     seed_words: int = 4
-    #: A seed is common if it is in so many times more documents than the median seed of its item.
-    common: int = 4
     #: Least alignment score as a share of the item's words.
     least_score: float = 0.5
     penalty: float = 0.5
     #: Seeds that are searched for in one scan of the documents; a larger test set takes more scans.
     seeds_at_once: int = 2_000_000
+    #: Latest passages whose scores a task remembers, so that copies are aligned once.
+    remembered: int = 10_000
 
 
 def align(item: np.ndarray, passage: np.ndarray, penalty: float) -> tuple[float, int]:
@@ -63,16 +64,28 @@ def _item_words(rule: LeakRule, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             )
 
 
-_PASSAGE = "doc_id long, item_id long, at long, words array<long>, seeds array<long>"
+_LEAK = "doc_id long, item_id long, score double, end_word long"
 
 
-def _passages(docs: DataFrame, seeds: pa.Table, rule: LeakRule) -> DataFrame:
-    """Passages of documents around hits of ``seeds`` (``seed``, ``item_id``, ``length``), per item."""
-    seeds = seeds.sort_by("seed")
-    keys, items, lengths = (seeds[c].to_numpy() for c in ("seed", "item_id", "length"))
+def _leaks(docs: DataFrame, items: pa.Table, rule: LeakRule) -> DataFrame:
+    """Passages of documents around hits of the seeds of ``items`` that score enough."""
+    item_ids = items["item_id"].to_numpy()
+    texts = [x.values.to_numpy() for x in items["item_words"]]
+    seeds = [x.values.to_numpy() for x in items["seeds"]]
+    keys, owners = np.concatenate(seeds), np.repeat(np.arange(len(seeds)), [len(x) for x in seeds])
+    order = np.argsort(keys, kind="stable")
+    keys, owners = keys[order], owners[order]
+    lengths = np.array([len(x) for x in texts])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "item_id", "at", "words", "seeds"]
+        @lru_cache(rule.remembered)
+        def score(owner: int, passage: bytes) -> tuple[float, int]:
+            item, words = texts[owner], np.frombuffer(passage, np.int64)
+            if np.isin(item, words).sum() / len(item) < rule.least_score:
+                return 0.0, 0
+            best, end = align(item, words, rule.penalty)
+            return best / len(item), end
+
         for batch in batches:
             for words in hash_words(batch["text"]):
                 grams, inside = ngrams(words, rule.seed_words)
@@ -82,49 +95,31 @@ def _passages(docs: DataFrame, seeds: pa.Table, rule: LeakRule) -> DataFrame:
                 if not len(hits):
                     continue
                 times = np.searchsorted(keys, grams[hits], "right") - low[hits]
-                entry = np.repeat(low[hits] - np.cumsum(times) + times, times) + np.arange(times.sum())
+                owner = owners[np.repeat(low[hits] - np.cumsum(times) + times, times) + np.arange(times.sum())]
                 place = np.repeat(hits, times)
                 doc = np.searchsorted(words.first, place, "right") - 1
-                order = np.lexsort((place, items[entry], doc))
-                entry, place, doc = entry[order], place[order], doc[order]
+                order = np.lexsort((place, owner, doc))
+                owner, place, doc = owner[order], place[order], doc[order]
                 new = np.ones(len(place), bool)
-                new[1:] = (
-                    (doc[1:] != doc[:-1])
-                    | (items[entry[1:]] != items[entry[:-1]])
-                    | (place[1:] - place[:-1] > lengths[entry[1:]])
-                )
+                new[1:] = (doc[1:] != doc[:-1]) | (owner[1:] != owner[:-1]) | (place[1:] - place[:-1] > lengths[owner[1:]])
                 begin = np.flatnonzero(new)
                 stop = np.append(begin[1:], len(place)) - 1
-                margin = lengths[entry[begin]]
-                start = np.maximum(words.first[doc[begin]], place[begin] - margin)
-                end = np.minimum(words.first[doc[begin] + 1], place[stop] + rule.seed_words + margin)
+                owner, doc = owner[begin], doc[begin]
+                start = np.maximum(words.first[doc], place[begin] - lengths[owner])
+                end = np.minimum(words.first[doc + 1], place[stop] + rule.seed_words + lengths[owner])
+                found = [score(o, words.hashes[a:b].tobytes()) for o, a, b in zip(owner.tolist(), start, end, strict=True)]
+                scores, ends = np.array(found).T
                 yield pa.record_batch(
                     [
-                        batch["doc_id"][words.rows].take(pa.array(doc[begin])),
-                        pa.array(items[entry[begin]]),
-                        pa.array(start - words.first[doc[begin]]),
-                        pa.array([words.hashes[a:b].view(np.int64) for a, b in zip(start, end, strict=True)], pa.list_(pa.int64())),
-                        pa.array([np.unique(keys[entry[a : b + 1]]) for a, b in zip(begin, stop, strict=True)], pa.list_(pa.int64())),
+                        batch["doc_id"][words.rows].take(pa.array(doc)),
+                        pa.array(item_ids[owner]),
+                        pa.array(scores),
+                        pa.array(start - words.first[doc] + ends.astype(np.int64)),
                     ],
-                    names=names,
-                )
-
-    return docs.mapInArrow(scan, _PASSAGE)
+                    names=["doc_id", "item_id", "score", "end_word"],
+                ).filter(pa.array(scores >= rule.least_score))
 
-
-def _aligned(rule: LeakRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = []
-        for i in range(batch.num_rows):
-            item = batch["item_words"][i].values.to_numpy()
-            passage = batch["words"][i].values.to_numpy()
-            score, end = align(item, passage, rule.penalty)
-            rows.append((score / len(item), batch["at"][i].as_py() + end))
-        score, end = (np.array(rows, float).reshape(-1, 2)).T
-        yield pa.record_batch(
-            [batch["doc_id"], batch["item_id"], pa.array(score), pa.array(end.astype(np.int64))],
-            names=["doc_id", "item_id", "score", "end_word"],
-        ).filter(pa.array(score >= rule.least_score))
+    return docs.mapInArrow(scan, _LEAK)
 
 
 def leaked_items(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -146,35 +141,14 @@ def leaked_items(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule())
     )
     total = items.agg(F.sum(F.size("seeds"))).first()[0] or 0
     scans = max(1, -(-total // rule.seeds_at_once))
-    found = None
+    found = docs.sparkSession.createDataFrame([], _LEAK)
     for scan in range(scans):
-        seeds = (
-            items.where(F.pmod(F.xxhash64("item_id"), F.lit(scans)) == scan)
-            .select(F.explode("seeds").alias("seed"), "item_id", F.size("item_words").cast("long").alias("length"))
-            .toArrow()
-        )
-        passages = _passages(docs, seeds, rule) if seeds.num_rows else docs.sparkSession.createDataFrame([], _PASSAGE)
-        found = passages if found is None else found.union(passages)
-    found = store(found, "seed-passages")
-    return (
-        found.join(_rare_seeds(found, rule), "item_id")
-        .where(F.arrays_overlap("seeds", "rare"))
-        .join(items.select("item_id", "item_words"), "item_id")
-        .select("doc_id", "item_id", "at", "words", "item_words")
-        .mapInArrow(lambda b: _aligned(rule, b), "doc_id long, item_id long, score double, end_word long")
-        .groupBy("doc_id", "item_id")
-        .agg(F.max("score").alias("score"), F.max_by("end_word", F.struct("score", "end_word")).alias("end_word"))
-    )
-
-
-def _rare_seeds(found: DataFrame, rule: LeakRule) -> DataFrame:
-    """For each item, its seeds that are not much more frequent than its others."""
-    counts = found.select("item_id", F.explode("seeds").alias("seed")).groupBy("item_id", "seed").count()
-    per_item = counts.groupBy("item_id").agg(
-        F.percentile_approx("count", 0.5, 10_000).alias("middle"), F.collect_list(F.struct("seed", "count")).alias("each")
+        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(scans)) == scan).toArrow()
+        if part.num_rows:
+            found = found.union(_leaks(docs, part, rule))
+    return found.groupBy("doc_id", "item_id").agg(
+        F.max("score").alias("score"), F.max_by("end_word", F.struct("score", "end_word")).alias("end_word")
     )
-    rare = F.filter("each", lambda s: s["count"] <= rule.common * F.col("middle"))
-    return per_item.select("item_id", F.transform(rare, lambda s: s["seed"]).alias("rare"))
 
 
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:

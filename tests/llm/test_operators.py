@@ -107,6 +107,15 @@ def test_leaks_are_found_when_edited(spark, texts):
     assert leaked_items(_docs(spark, docs), items.limit(0)).count() == 0
 
 
+def test_leaks_are_found_in_every_copy(spark):
+    rng = random.Random(9)
+    item = _text(rng, 40).split()
+    edited = " ".join("other" if n % 6 == 5 else word for n, word in enumerate(item))
+    docs = [(0, " ".join(item)), *((i, edited) for i in range(1, 11)), (11, " ".join(item[:5]) + _text(rng, 60))]
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert {r.doc_id for r in leaked_items(_docs(spark, docs), items).collect()} == set(range(11))
+
+
 def test_scores_prefer_known_word_orders(spark):
     docs = [(1, "a b c d"), (2, "a b c d"), (3, "d b a c"), (4, None), (5, "")]
     scores = {r.doc_id: (r.n_words, r.log_score) for r in score_documents(_docs(spark, docs)).collect()}
