@@ -171,6 +171,27 @@ def test_mix_keeps_to_its_rule(spark, texts):
     assert mix_sources(_docs(spark, texts).limit(0), rule).count() == 0
 
 
+def test_mix_of_even_sources_nears_its_target(spark):
+    def evenness(words, rule):
+        _, weights = mix_weights(words, rule)
+        return -(weights * np.log(weights)).sum() / np.log(len(words)), (weights * words.sum() / words).max()
+
+    third = np.array([300.0] + [66] * 9)
+    even, passes = evenness(third, MixRule(entropy=0.9))
+    assert even == pytest.approx(0.9) and passes < 2
+    close = np.arange(100.0, 120)
+    even, passes = evenness(close, MixRule(entropy=0.9))
+    assert 0.9 < even < 0.99 and passes == pytest.approx(2)
+    docs = [(i, "word " * (300 if i else 900)) for i in range(3)]
+    assert {r.decided_by for r in mix_sources(_docs(spark, docs), MixRule(entropy=0.8)).collect()} == {"entropy"}
+
+
+def test_mix_keeps_whole_passes_whole(spark):
+    docs = spark.createDataFrame([(i, "two words", f"s{i}") for i in range(49)], "doc_id long, text string, source string")
+    rows = mix_sources(docs, MixRule(entropy=0.9)).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(49)) and {r.decided_by for r in rows} == {"sources"}
+
+
 def test_quality_learns_held_out_rows(spark):
     rng = random.Random(4)
     texts = [(i, _text(rng, 60) if i % 2 else "BUY!! " * 60) for i in range(200)]
