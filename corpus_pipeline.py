@@ -1,7 +1,8 @@
 """From raw documents to token files: filter, de-duplicate, decontaminate, mix and encode a corpus.
 
 Each stage takes the session, the documents that the stage before it kept and the folder with the other tables, and returns a
-DataFrame. All but the last return documents with the columns they came with.
+DataFrame. All but the last return documents with the columns they came with. Since documents may lack a doc_id or share one, stages
+tell them apart by a number of their own, which the first stage adds and the mix, where documents repeat, takes away.
 """
 
 from __future__ import annotations
@@ -21,41 +22,53 @@ from starload.llm.token_files import tokenised_documents
 ALIKE = NearDuplicateRule(percent=80, bands=36)
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose doc_id is in ``ids``; those without an id match each other."""
-    ids = ids.select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_kept_id"]), "left_semi")
+ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row; written once, so that it stays the same."""
+    return docs if ROW in docs.columns else store(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The documents with the number of their row as doc_id."""
+    return docs.withColumn("doc_id", F.col(ROW))
+
+
+def _rows(found: DataFrame) -> DataFrame:
+    """The row numbers in what an operator found in documents ``_by_row``."""
+    return found.select(F.col("doc_id").alias(ROW))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality model rejects."""
-    scores = score_quality(docs, fit_quality(read(spark, folder, "documents"), read(spark, folder, "labels")))
-    return _only(docs, scores.where("predicted = 1"))
+    docs = _numbered(docs)
+    scores = score_quality(_by_row(docs), fit_quality(read(spark, folder, "documents"), read(spark, folder, "labels")))
+    return docs.join(_rows(scores.where("predicted = 1")), ROW, "left_semi").select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates.
-
-    Where rows repeat the doc_id that stays, one of those rows stays.
-    """
-    groups = store(near_duplicates(docs, ALIKE).where("kept").select("doc_id"), "kept-documents")
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    return _only(docs, groups.join(repeated, "doc_id", "left_anti")).unionByName(
-        _only(docs, repeated).dropDuplicates(["doc_id"])
-    )
+    """Keep one document of each group of near duplicates: that with the least doc_id, if any has one."""
+    docs = _numbered(docs)
+    groups = near_duplicates(_by_row(docs), ALIKE).select(F.col("doc_id").alias(ROW), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)).alias("first")
+    kept = docs.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(first).select(f"first.{ROW}")
+    return docs.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = leaked_items(docs, read(spark, folder, "benchmark")).select(F.col("doc_id").alias("_leak_id")).distinct()
-    return docs.join(leaks, docs["doc_id"] == leaks["_leak_id"], "left_anti")
+    docs = _numbered(docs)
+    leaks = leaked_items(_by_row(docs), read(spark, folder, "benchmark"))
+    return docs.join(_rows(leaks), ROW, "left_anti").select(docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Bring sources to their weights in the mix; a document appears once for each pass that uses it."""
-    uses = mix_sources(docs, MixRule(entropy=0.9)).groupBy("doc_id").agg(F.max("pass").alias("last"))
-    uses = uses.select(F.col("doc_id").alias("_used_id"), F.explode(F.sequence(F.lit(0), "last")))
-    return docs.join(uses, docs["doc_id"].eqNullSafe(uses["_used_id"])).select(*(docs[c] for c in docs.columns))
+    docs = _numbered(docs)
+    uses = mix_sources(docs, MixRule(entropy=0.9), keep=(ROW,)).groupBy(ROW).agg(F.max("pass").alias("_last"))
+    uses = uses.select(ROW, F.explode(F.sequence(F.lit(0), "_last")).alias("_pass"))
+    return docs.join(uses, ROW).drop(ROW, "_pass")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

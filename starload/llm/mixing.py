@@ -89,10 +89,10 @@ def _passes(words: np.ndarray, weights: np.ndarray, rule: MixRule) -> np.ndarray
     return np.where(np.abs(passes - np.round(passes)) < 1e-9, np.round(passes), passes)
 
 
-def mix_sources(docs: DataFrame, rule: MixRule = MixRule()) -> DataFrame:
+def mix_sources(docs: DataFrame, rule: MixRule = MixRule(), keep: tuple[str, ...] = ()) -> DataFrame:
     """Which documents a mix holds, and in which pass.
 
-    Takes ``doc_id``, ``source`` and ``text``; other columns are ignored. Returns a row for each time that a document
+    Takes ``doc_id``, ``source`` and ``text``; other columns are ignored, but those in ``keep`` come along. Returns a row for each time that a document
     is used: ``doc_id``, ``source``, ``pass`` (from 0), ``n_words``, ``weight``, the target weight of its source, and
     ``decided_by``, what decided the weights (see ``mix_exponent``; null if there are no words). Rows without a source
     form a source of their own. Texts without words are used in whole passes, since they cost nothing; where rows
@@ -102,13 +102,14 @@ def mix_sources(docs: DataFrame, rule: MixRule = MixRule()) -> DataFrame:
         F.col("doc_id").cast("long"),
         F.col("source").cast("string"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"),
+        *keep,
     )
     rows = store(rows, "document-lengths")
     sources = rows.groupBy("source").agg(F.sum("n_words").alias("words"), F.count("*").alias("documents"))
     totals = sources.where("words > 0").orderBy("source").toArrow()
     if not totals.num_rows:
         nothing = F.lit(None).cast("string").alias("decided_by")
-        return rows.select("doc_id", "source", F.lit(0).alias("pass"), "n_words", F.lit(0.0).alias("weight"), nothing)
+        return rows.select("doc_id", "source", F.lit(0).alias("pass"), "n_words", *keep, F.lit(0.0).alias("weight"), nothing)
     words = totals["words"].to_numpy().astype(float)
     exponent, decided_by = mix_exponent(words, rule)
     weights = _weights(words, exponent)
@@ -126,7 +127,7 @@ def mix_sources(docs: DataFrame, rule: MixRule = MixRule()) -> DataFrame:
     whole = F.floor("passes").cast("int")
     repeated = planned.where("passes >= 1").withColumn("pass", F.explode(F.sequence(F.lit(0), whole - 1)))
     last = _partial_pass(planned, rule).withColumn("pass", whole)
-    columns = ["doc_id", "source", "pass", "n_words", "weight"]
+    columns = ["doc_id", "source", "pass", "n_words", *keep, "weight"]
     return repeated.select(columns).union(last.select(columns)).withColumn("decided_by", F.lit(decided_by))
 
 
