@@ -59,17 +59,21 @@ def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
 def anchors(words: Words, rule: PassageRule) -> np.ndarray:
     """Word positions at which suffixes are kept: those with the least hash of some window.
 
-    Where one word goes on repeating, only every ``window``-th position is kept.
+    Where one word goes on repeating, only every ``window``-th position is kept, counted from the first and from the last: a
+    passage may begin or end inside the repetition, so its copies need not have both ends in common.
     """
     if len(words.hashes) < rule.window:
         return np.zeros(0, np.int64)
-    grams = mix(ngrams(words, rule.anchor_words)[0])
+    grams, inside = ngrams(words, rule.anchor_words)
+    grams = mix(grams)
     edge = np.zeros(rule.window - 1, np.uint64)
     least = np.concatenate([edge, _slide(grams, rule.window, np.minimum), edge])
     chosen = _slide(least, rule.window, np.maximum) == grams
-    begins = np.r_[True, grams[1:] != grams[:-1]]
-    place = np.arange(len(grams)) - np.maximum.accumulate(np.where(begins, np.arange(len(grams)), 0))
-    return np.flatnonzero(chosen & (place % rule.window == 0))
+    begins = np.flatnonzero(np.r_[True, (grams[1:] != grams[:-1]) | (inside[1:] != inside[:-1])])
+    lengths = np.diff(np.r_[begins, len(grams)])
+    place = np.arange(len(grams)) - np.repeat(begins, lengths)
+    left = np.repeat(lengths, lengths) - 1 - place
+    return np.flatnonzero(chosen & ((place % rule.window == 0) | (left % rule.window == 0)))
 
 
 def _suffixes(path: str, rule: PassageRule) -> Iterator[tuple[pa.Array, int, Words, np.ndarray, np.ndarray]]:

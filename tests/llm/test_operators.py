@@ -85,7 +85,10 @@ def test_repeated_passages_equal_all_windows(spark, texts, together):
     rng = random.Random(4)
     middle, heads, tails = _text(rng, 30), [_text(rng, 22) for _ in range(9)], [_text(rng, 22) for _ in range(9)]
     texts = texts + [(0, f"{rng.choice(heads)} {middle} {rng.choice(tails)} {_text(rng, 5)}") for _ in range(60)]
-    texts = [(n, t) for n, (_, t) in enumerate(texts + [(0, "again " * 120), (0, "again " * 90)])]
+    texts += [(0, "again " * 120), (0, "again " * 90)]
+    rest = _text(rng, 25)
+    texts += [(0, "more " * n + rest) for n in (30, 60)] + [(0, f"{rest} {'less ' * n}") for n in (31, 70)]
+    texts = [(n, t) for n, (_, t) in enumerate(texts)]
     owners = defaultdict(set)
     for i, text in texts:
         for window in _windows(text, 50):
