@@ -190,9 +190,9 @@ def test_mix_of_even_sources_nears_its_target(spark):
 
 
 def test_mix_keeps_whole_passes_whole(spark):
-    docs = spark.createDataFrame([(i, "two words", f"s{i}") for i in range(49)], "doc_id long, text string, source string")
+    docs = spark.createDataFrame([(i, "two words", f"s{i}") for i in range(107)], "doc_id long, text string, source string")
     rows = mix_sources(docs, MixRule(entropy=0.9)).collect()
-    assert sorted(r.doc_id for r in rows) == list(range(49)) and {r.decided_by for r in rows} == {"sources"}
+    assert sorted(r.doc_id for r in rows) == list(range(107)) and {r.decided_by for r in rows} == {"sources"}
 
 
 def test_quality_learns_held_out_rows(spark):
