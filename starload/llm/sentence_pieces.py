@@ -2,8 +2,8 @@
 
 A text starts as single characters. An agenda holds each pair of neighbours whose join is in the vocabulary, best score first
 and leftmost first among equals; its top is merged, and the pairs that this makes join the agenda, until it is empty. Characters that are
-not in the vocabulary become one piece for each of their bytes. Every Arrow batch is then encoded by the sentencepiece library
-too, and compared.
+not in the vocabulary become one piece for each of their bytes. Texts share most of their words, so each is cut where no piece of the vocabulary could
+join it again, and a part's ids are kept. The new parts of every Arrow batch are encoded by the sentencepiece library too, and compared.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from starload.llm.tables import read
 
 #: What the library writes for a space.
 SPACE = "▁"
-#: Spaces, then characters other than letters, then letters.
-_PART = re.compile(rf"{SPACE}*(?:[^\w{SPACE}]|[\d_])*[^\W\d_]*")
+#: Spaces, then punctuation and the like, then letters and digits.
+_PART = re.compile(rf"{SPACE}*(?:[^\w{SPACE}]|_)*[^\W_]*")
 
 
 def merge_pairs(text: str, order: Mapping[str, float]) -> list[str]:
@@ -58,12 +58,9 @@ def merge_pairs(text: str, order: Mapping[str, float]) -> list[str]:
 
 
 class PieceEncoder:
-    """Ids of texts by a model file, with the ids of short parts kept.
+    """Ids of texts by a model file, with the ids of up to ``most_characters`` of parts kept."""
 
-    A text can be encoded in parts unless it holds a piece of the vocabulary that would be cut between them.
-    """
-
-    def __init__(self, path: str, most_parts: int = 1_000_000, longest_part: int = 40):
+    def __init__(self, path: str, most_characters: int = 5_000_000):
         from sentencepiece import SentencePieceProcessor
 
         self.library = SentencePieceProcessor(model_file=path)
@@ -72,39 +69,44 @@ class PieceEncoder:
         special = {i for i in ids if self.library.is_control(i) or self.library.is_unknown(i) or self.library.is_byte(i)}
         self.ids = {self.library.id_to_piece(i): i for i in ids if i not in special}
         self.order = {piece: -self.library.get_score(i) for piece, i in self.ids.items()}
-        self.cut = [piece for piece in self.ids if not _PART.fullmatch(piece)]
-        self.most_parts, self.longest_part, self.known = most_parts, longest_part, {}
+        #: Pieces that a cut would part; texts that hold one are not cut.
+        self.uncut = [piece for piece in self.ids if not _PART.fullmatch(piece)]
+        self.most_characters, self.characters = most_characters, 0
+        self.known, self.corrected = {}, set()
 
     def _unknown(self, symbol: str) -> list[int]:
         return [self.bytes[f"<0x{b:02X}>"] for b in symbol.encode()] if self.bytes else [self.library.unk_id()]
 
-    def _encode(self, text: str) -> list[int]:
+    def merge(self, text: str) -> list[int]:
+        """The ids of a text that is already normalised, by merging its characters."""
         pieces = merge_pairs(text, self.order)
         try:
             return [self.ids[piece] for piece in pieces]
         except KeyError:
             return list(chain.from_iterable([self.ids[p]] if p in self.ids else self._unknown(p) for p in pieces))
 
-    def encode(self, text: str) -> list[int]:
-        text = self.library.normalize(text)
-        if any(piece in text for piece in self.cut):
-            return self._encode(text)
-        parts, known = _PART.findall(text), self.known
-        try:
-            return list(chain.from_iterable(map(known.__getitem__, parts)))
-        except KeyError:
-            pass
-        if len(known) > self.most_parts:
-            known.clear()
-        out: list[int] = []
-        for part in parts:
-            ids = known.get(part)
-            if ids is None:
-                ids = tuple(self._encode(part))
-                if len(part) <= self.longest_part:
-                    known[part] = ids
-            out += ids
-        return out
+    def _learn(self, parts: list[str]) -> None:
+        """Encode new parts, and compare with what the library makes of them after a letter."""
+        letter = self.library.encode("a")
+        for part, right in zip(parts, self.library.encode(["a" + p for p in parts], num_threads=1), strict=True):
+            ids = self.merge(part)
+            if letter + ids != right:
+                self.corrected.add(part)
+            self.known[part] = tuple(ids)
+            self.characters += len(part)
+
+    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[bool]]:
+        """The ids of each text, and whether the library agrees on all its parts; if not, they are the library's own."""
+        if self.characters > self.most_characters:
+            self.known, self.corrected, self.characters = {}, set(), 0
+        normal = map(self.library.normalize, texts)
+        cut = [[t] if any(piece in t for piece in self.uncut) else _PART.findall(t) for t in normal]
+        self._learn(list(set().union(*cut).difference(self.known)))
+        found = [list(chain.from_iterable(map(self.known.__getitem__, parts))) for parts in cut]
+        agreed = [self.corrected.isdisjoint(parts) for parts in cut] if self.corrected else [True] * len(texts)
+        for i in (i for i, right in enumerate(agreed) if not right):
+            found[i] = self.library.encode(texts[i])
+        return found, agreed
 
 
 @lru_cache(1)
@@ -124,7 +126,7 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     """The ids of every whole text, without begin or end ids.
 
     Takes ``doc_id`` and ``text``; other columns are ignored. Returns ``doc_id``, ``ids`` and ``agreed``: whether the agenda gave what
-    the library gives. Where it did not, as for a model with symbols of the user's own, ``ids`` are the library's. A null or empty text has no ids.
+    the library gives. Where it did not, ``ids`` are the library's. A null or empty text has no ids.
     Rows come back one for one, also where they repeat or lack a doc_id.
     """
 
@@ -132,12 +134,9 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
         encoder = shared_encoder(model)
         for batch in batches:
             for rows in _slices(batch, "text", 4_000_000):
-                texts = [t or "" for t in rows["text"].to_pylist()]
-                found = [encoder.encode(t) for t in texts]
-                right = encoder.library.encode(texts, num_threads=1)
-                agreed = pa.array([a == b for a, b in zip(found, right, strict=True)], pa.bool_())
-                ids = pa.array(right, pa.list_(pa.int32()))
-                yield pa.record_batch([rows["doc_id"], ids, agreed], names=["doc_id", "ids", "agreed"])
+                found, agreed = encoder.encode([t or "" for t in rows["text"].to_pylist()])
+                ids = pa.array(found, pa.list_(pa.int32()))
+                yield pa.record_batch([rows["doc_id"], ids, pa.array(agreed, pa.bool_())], names=["doc_id", "ids", "agreed"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return rows.mapInArrow(encode, "doc_id long, ids array<int>, agreed boolean")

@@ -102,7 +102,7 @@ def test_piece_ids_equal_the_library(spark):
     rows = [(i if i % 9 else None, text, "x") for i, text in enumerate(texts)]
     encoded = encode_pieces(spark.createDataFrame(rows, "doc_id long, text string, ids string"), model)
     encoder = PieceEncoder(model)
-    assert all(encoder.encode(t or "") == encoder.library.encode(t or "") for t in texts)
+    assert all(encoder.merge(encoder.library.normalize(t or "")) == encoder.library.encode(t or "") for t in texts)
     want = [(i, encoder.library.encode(t or ""), True, encoder.library.decode(encoder.library.encode(t or ""))) for i, t, _ in rows]
     assert sorted(map(str, decode_pieces(encoded, model).collect())) == sorted(
         f"Row(doc_id={i}, ids={ids}, agreed={ok}, text={text!r})" for i, ids, ok, text in want
