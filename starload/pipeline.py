@@ -85,26 +85,33 @@ def stage_events_with_quarantine(
     mode: str = "append",
     paths: Sequence[str] = schemas.LOG_JSON_PATHS,
     multiline: bool = False,
+    batch: str | None = None,
 ) -> DataFrame:
     """Stage valid activity-log lines and set every invalid line aside with its reason.
 
     Valid lines are appended to staging_events; invalid ones (not an object, a
     value that does not convert, a string over 256 bytes) go to
     ``staging_events_quarantine``.  Blank lines go to neither.  Returns the
-    quarantined lines of this load.  ``paths`` and ``multiline`` are those of ``stage_events``.
+    quarantined lines of this load.  ``paths``, ``multiline`` and ``batch`` are those of ``stage_events``.
     """
+    return stage_lines_with_quarantine(wh, read_json_lines(wh.spark, folder, relative_to, multiline=multiline), mode, paths, batch)
+
+
+def stage_lines_with_quarantine(
+    wh: Warehouse, lines: DataFrame, mode: str = "append", paths: Sequence[str] = schemas.LOG_JSON_PATHS, batch: str | None = None
+) -> DataFrame:
+    """The same for lines with their ``file_path`` and ``line_no``."""
     from pyspark import StorageLevel
     from pyspark.sql import functions as F
 
-    lines = read_json_lines(wh.spark, folder, relative_to, multiline=multiline)
     parsed = parse_log_lines(lines, paths).persist(StorageLevel.MEMORY_AND_DISK)
     good = parsed.where(F.col(ERROR).isNull()).select(*schemas.STAGING_EVENTS.columns)
     bad = parsed.where(F.col(ERROR).isNotNull()).select(
         "file_path", "line_no", F.col(f"{ERROR}.reason").alias("reason"), F.col(f"{ERROR}.column_name").alias("column_name")
     )
     try:
-        _stage(wh, "staging_events", good, mode)
-        wh.append("staging_events_quarantine", bad)
+        _stage(wh, "staging_events", good, mode, batch)
+        wh.append("staging_events_quarantine", bad, batch)
     finally:
         parsed.unpersist()
     return bad
@@ -116,15 +123,17 @@ def stage_events(
     mode: str = "append",
     paths: Sequence[str] = schemas.LOG_JSON_PATHS,
     multiline: bool = False,
+    batch: str | None = None,
 ) -> None:
     """Load every activity-log file under ``folder``; any bad line fails the whole load.
 
     ``paths`` are the JSON paths that fill the columns, in their order. With ``multiline``, a
-    record is an object that may go over several lines.
+    record is an object that may go over several lines. Rows of a named ``batch`` replace those that an
+    earlier attempt appended under that name.
     """
     parsed = parse_log_lines(read_lines(wh.spark, folder, multiline), paths)
     rows = fail_on_error(parsed, schemas.STAGING_EVENTS.columns, what="log line")
-    _stage(wh, "staging_events", rows, mode)
+    _stage(wh, "staging_events", rows, mode, batch)
 
 
 @dataclass
@@ -140,6 +149,7 @@ def stage_songs(
     relative_to: str | None = None,
     mode: str = "append",
     max_errors: int = schemas.SONG_ERROR_BUDGET,
+    batch: str | None = None,
 ) -> SongLoad:
     """Load every song file under ``folder``, skipping bad records within ``max_errors``.
 
@@ -159,19 +169,19 @@ def stage_songs(
         F.lit(result.failed).alias("load_failed"),
     )
     try:
-        wh.append("staging_songs_rejects", rejects)
+        wh.append("staging_songs_rejects", rejects, batch)
         report = SongLoad(result.bad_records, result.failed, wh.table("staging_songs_rejects"))
         if result.failed:
             raise LoadError(f"song load: {result.bad_records} bad records, budget {max_errors}")
-        _stage(wh, "staging_songs", result.good, mode)
+        _stage(wh, "staging_songs", result.good, mode, batch)
     finally:
         result.release()
     return report
 
 
-def _stage(wh: Warehouse, name: str, rows: DataFrame, mode: str) -> None:
+def _stage(wh: Warehouse, name: str, rows: DataFrame, mode: str, batch: str | None = None) -> None:
     if mode == "append":
-        wh.append(name, rows)
+        wh.append(name, rows, batch)
     elif mode == "overwrite":
         wh.overwrite(name, rows)
     else:
@@ -245,7 +255,7 @@ def merge_song_catalog(wh: Warehouse, folder: str, relative_to: str | None = Non
     ensure_checkpoint_dir(wh.spark)
     parsed = parse_song_lines(read_json_lines(wh.spark, folder, relative_to))
     merged = merge_songs(parsed.where(parsed[ERROR].isNull()), wh.table("songs")).checkpoint()
-    wh.replace("songs", merged.select(*schemas.SONGS.columns))
+    wh.overwrite("songs", merged.select(*schemas.SONGS.columns))
     return merged
 
 
@@ -256,13 +266,13 @@ def merge_user_levels(wh: Warehouse) -> DataFrame:
     """
     ensure_checkpoint_dir(wh.spark)
     merged = upsert_user_levels_of(wh.table("staging_events"), wh.table("users")).checkpoint()
-    wh.replace("users", merged.select(*schemas.USERS.columns))
+    wh.overwrite("users", merged.select(*schemas.USERS.columns))
     return merged
 
 
 def write_level_history(wh: Warehouse) -> DataFrame:
     """Write ``user_level_history`` from the staged events, in place of what it held, and return it."""
-    wh.replace("user_level_history", user_level_history_of(wh.table("staging_events")))
+    wh.overwrite("user_level_history", user_level_history_of(wh.table("staging_events")))
     return wh.table("user_level_history")
 
 
@@ -286,10 +296,12 @@ def erase_cancelled_users(wh: Warehouse) -> DataFrame:
         .select("user_id", "events_removed", "songplays_removed", "users_removed")
         .checkpoint()
     )
+    for name in removed_from:
+        wh.empty_old_version(name)
     if not erased.isEmpty():
         for name in removed_from:
             kept = wh.table(name).join(erased.select("user_id"), "user_id", "left_anti")
-            wh.replace(name, kept.select(*wh.spec(name).columns))
+            wh.overwrite(name, kept.select(*wh.spec(name).columns))
     return erased
 
 
@@ -302,15 +314,14 @@ def load_delivery(wh: Warehouse, log_folder: str, song_folder: str | None = None
     """Add newly delivered files to staging, and what is new in staging to the five tables.
 
     Returns the number of rows appended to each table. The tables must exist and keep their rows; the first failure
-    propagates.
+    propagates. Staged rows are batches named after their folders, so repeating a failed delivery does not stage them twice.
     """
     wh.open()
-    staging = ("staging_events", "staging_songs")
-    before = {name: wh.count(name) for name in staging}
-    stage_events(wh, log_folder)
+    staged = {"staging_events": log_folder, "staging_songs": song_folder}
+    stage_events(wh, log_folder, batch=log_folder)
     if song_folder is not None:
-        stage_songs(wh, song_folder)
-    return {name: wh.count(name) - before[name] for name in staging} | populate(wh)
+        stage_songs(wh, song_folder, batch=song_folder)
+    return {name: wh.batch(name, folder).count() if folder else 0 for name, folder in staged.items()} | populate(wh)
 
 
 @dataclass

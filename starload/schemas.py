@@ -139,4 +139,19 @@ USER_LEVEL_HISTORY = TableSpec(
     "user_level_history",
     struct_type("user_id int, level string, valid_from bigint, valid_to bigint, is_current boolean"),
 )
-SIDE_TABLES = (EVENT_QUARANTINE, SONG_REJECTS, USER_LEVEL_HISTORY)
+# Log files of each delivery, with a digest of their content; copies of other files are not staged.
+DELIVERED_FILES = TableSpec(
+    "delivered_files",
+    struct_type("delivery string, file_path string, content_sha256 string, is_copy boolean"),
+    required=("delivery", "file_path"),
+)
+# Deliveries that were loaded to the end.
+DELIVERIES = TableSpec(
+    "deliveries",
+    struct_type(
+        "delivery string, files_staged bigint, copies_skipped bigint, rows_staged bigint, lines_rejected bigint, songplays_appended bigint"
+    ),
+    required=("delivery",),
+    key="delivery",
+)
+SIDE_TABLES = (EVENT_QUARANTINE, SONG_REJECTS, USER_LEVEL_HISTORY, DELIVERED_FILES, DELIVERIES)

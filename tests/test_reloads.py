@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from starload import pipeline
+from starload import deliveries, pipeline
 from starload.plans import activity, catalog
 from starload.streaming.events import stream_songplays
 from starload.warehouse import Warehouse
@@ -53,7 +53,7 @@ def test_failed_overwrite_keeps_old_rows(wh, scratch):
     with pytest.raises(Exception, match="bad log line"):
         pipeline.stage_events(wh, _write(f"{scratch}/bad", "a", [_play(2, 2000), "not json"]), mode="overwrite")
     assert [r.ts for r in wh.table("staging_events").collect()] == [1000]
-    wh.replace("staging_events", wh.table("staging_events").where("ts < 0"))
+    wh.overwrite("staging_events", wh.table("staging_events").where("ts < 0"))
     assert wh.count("staging_events") == 0
 
 
@@ -151,3 +151,83 @@ def test_records_over_several_lines(wh, scratch):
     lines = text.split("\n")
     begins = [n for n, line in enumerate(lines, 1) if line == "{"]
     assert sorted((r.line_no, r.column_name) for r in rejects.collect()) == [(begins[2], "artist"), (len(lines), None)]
+
+
+def test_overwrite_reads_whole_at_every_moment(wh, spark, monkeypatch):
+    def rows(*ids):
+        return spark.createDataFrame([(i, "A", "B", "F", "free") for i in ids], wh.spec("users").schema)
+
+    def held(warehouse=wh):
+        return sorted(r.user_id for r in warehouse.table("users").collect())
+
+    def lost(*_):
+        raise RuntimeError("lost")
+
+    wh.append("users", rows(1, 2))
+    for step, after in (("_switch", [1, 2]), ("_empty", [3])):
+        with monkeypatch.context() as patch:
+            patch.setattr(wh, step, lost)
+            with pytest.raises(RuntimeError, match="lost"):
+                wh.overwrite("users", rows(3))
+        assert held() == after
+        spark.sql(f"DROP TABLE {wh.qualified('users')}")
+        again = Warehouse(spark, wh.root, wh.database)
+        again.open()
+        assert held(again) == after
+    wh.overwrite("users", wh.table("users").where("user_id = 3").union(rows(4)))
+    wh.append("users", rows(5))
+    assert held() == [3, 4, 5]
+    wh.reset()
+    wh.append("users", rows(6))
+    assert held() == [6]
+
+
+def test_batches_replace_earlier_attempts(wh, spark):
+    frame = lambda *ids: spark.createDataFrame([(i, "A", "B", "F", "free") for i in ids], wh.spec("users").schema)
+    wh.append("users", frame(1))
+    wh.append("users", frame(2, 3), "monday")
+    wh.append("users", frame(2, 4), "monday")
+    wh.append("users", frame(5), "tuesday")
+    assert sorted(r.user_id for r in wh.table("users").collect()) == [1, 2, 4, 5]
+    assert sorted(r.user_id for r in wh.batch("users", "monday").collect()) == [2, 4]
+    assert sorted(r.user_id for r in wh.without_batch("users", "monday").collect()) == [1, 5]
+    assert wh.batch("users", "sunday").count() == 0
+
+
+@pytest.mark.parametrize("lost_at", range(5))
+def test_failed_deliveries_finish_when_repeated(wh, scratch, monkeypatch, lost_at):
+    """Each table's append fails once, before or after its rows are written."""
+    pipeline.stage_songs(wh, _write(f"{scratch}/songs", "a", [_song(1)]))
+    _write(f"{scratch}/days/1", "a", [_play(1, 1000), "", "no json"])
+    _write(f"{scratch}/days/2", "a", [_play(1, 1000), "", "no json"])
+    for name in ("b", "c"):
+        _write(f"{scratch}/days/2", name, [_play(1, None), _play(1, 3000), _play(2, 4000)])
+    append, calls = wh.append, []
+
+    def unsure(name, rows, batch=None):
+        calls.append(name)
+        if len(calls) - 1 == lost_at and lost_at % 2:
+            raise RuntimeError("lost before")
+        append(name, rows, batch)
+        if len(calls) - 1 == lost_at:
+            raise RuntimeError("lost after")
+
+    assert deliveries.load_once(wh, "1", f"{scratch}/days/1").first()[1:] == (1, 0, 1, 1, 1)
+    monkeypatch.setattr(wh, "append", unsure)
+    with pytest.raises(RuntimeError, match="lost"):
+        deliveries.load_once(wh, "2", f"{scratch}/days/2")
+    for _ in range(2):
+        assert deliveries.load_once(wh, "2", f"{scratch}/days/2").first()[1:] == (1, 2, 3, 0, 2)
+    plays = sorted((r.songplay_id, str(r.start_time)) for r in wh.table("songplays").collect())
+    assert plays == [(0, "1000"), (1, "None"), (2, "3000")]
+    assert wh.count("staging_events") == 4 and wh.count("staging_events_quarantine") == 1
+    assert deliveries.load_once(wh, "3", f"{scratch}/days").first()[1:] == (0, 4, 0, 0, 0)
+
+
+def test_repeated_delivery_stages_its_files_once(wh, scratch, monkeypatch):
+    songs, logs = _write(f"{scratch}/songs", "one", [_song(1)]), _write(f"{scratch}/monday", "a", [_play(1, 1000)])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(pipeline, "populate", lambda _: 1 / 0)
+        pipeline.load_delivery(wh, logs, songs)
+    assert pipeline.load_delivery(wh, logs, songs)["songplays"] == 1
+    assert wh.count("staging_events") == wh.count("staging_songs") == wh.count("songplays") == 1
