@@ -1,8 +1,8 @@
 """From raw documents to token files: filter, de-duplicate, decontaminate, mix and encode a corpus.
 
 Each stage takes the session, the documents that the stage before it kept and the folder with the other tables, and returns a
-DataFrame. All but the last return documents with the columns they came with. Since documents may lack a doc_id or share one, stages
-tell them apart by a number of their own, which the first stage adds and the mix, where documents repeat, takes away.
+DataFrame. All but the last return documents with the columns they came with. Since documents may lack a doc_id or share one, each stage
+tells them apart by row numbers, in a column of a name that the documents do not use.
 """
 
 from __future__ import annotations
@@ -22,53 +22,51 @@ from starload.llm.token_files import tokenised_documents
 ALIKE = NearDuplicateRule(percent=80, bands=36)
 
 
-ROW = "_row"
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a number for each row, written once so that it stays the same, and the name of its column."""
+    row = "row" + "_" * max(map(len, docs.columns))
+    return store(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents"), row
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a number for each row; written once, so that it stays the same."""
-    return docs if ROW in docs.columns else store(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
-
-
-def _by_row(docs: DataFrame) -> DataFrame:
+def _by_row(docs: DataFrame, row: str) -> DataFrame:
     """The documents with the number of their row as doc_id."""
-    return docs.withColumn("doc_id", F.col(ROW))
+    return docs.withColumn("doc_id", F.col(row))
 
 
-def _rows(found: DataFrame) -> DataFrame:
+def _rows(found: DataFrame, row: str) -> DataFrame:
     """The row numbers in what an operator found in documents ``_by_row``."""
-    return found.select(F.col("doc_id").alias(ROW))
+    return found.select(F.col("doc_id").alias(row))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality model rejects."""
-    docs = _numbered(docs)
-    scores = score_quality(_by_row(docs), fit_quality(read(spark, folder, "documents"), read(spark, folder, "labels")))
-    return docs.join(_rows(scores.where("predicted = 1")), ROW, "left_semi").select(docs.columns)
+    numbered, row = _numbered(docs)
+    model = fit_quality(read(spark, folder, "documents"), read(spark, folder, "labels"))
+    scores = score_quality(_by_row(numbered, row), model)
+    return numbered.join(_rows(scores.where("predicted = 1"), row), row, "left_semi").select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates: that with the least doc_id, if any has one."""
-    docs = _numbered(docs)
-    groups = near_duplicates(_by_row(docs), ALIKE).select(F.col("doc_id").alias(ROW), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)).alias("first")
-    kept = docs.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(first).select(f"first.{ROW}")
-    return docs.join(kept, ROW, "left_semi").select(docs.columns)
+    numbered, row = _numbered(docs)
+    groups = near_duplicates(_by_row(numbered, row), ALIKE).select(F.col("doc_id").alias(row), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(row).alias("row"))).alias("first")
+    kept = numbered.select(row, "doc_id").join(groups, row).groupBy("component_id").agg(first).select(F.col("first.row").alias(row))
+    return numbered.join(kept, row, "left_semi").select(docs.columns)
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    docs = _numbered(docs)
-    leaks = leaked_items(_by_row(docs), read(spark, folder, "benchmark"))
-    return docs.join(_rows(leaks), ROW, "left_anti").select(docs.columns)
+    numbered, row = _numbered(docs)
+    leaks = leaked_items(_by_row(numbered, row), read(spark, folder, "benchmark"))
+    return numbered.join(_rows(leaks, row), row, "left_anti").select(docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Bring sources to their weights in the mix; a document appears once for each pass that uses it."""
-    docs = _numbered(docs)
-    uses = mix_sources(docs, MixRule(entropy=0.9), keep=(ROW,)).groupBy(ROW).agg(F.max("pass").alias("_last"))
-    uses = uses.select(ROW, F.explode(F.sequence(F.lit(0), "_last")).alias("_pass"))
-    return docs.join(uses, ROW).drop(ROW, "_pass")
+    numbered, row = _numbered(docs)
+    uses = mix_sources(_by_row(numbered, row), MixRule(entropy=0.9)).select(F.col("doc_id").alias(row))
+    return numbered.join(uses, row).select(docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
