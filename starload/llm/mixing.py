@@ -122,7 +122,9 @@ def mix_sources(docs: DataFrame, rule: MixRule = MixRule(), keep: tuple[str, ...
         ],
         "source string, weight double, passes double, blocks long",
     ).withColumnRenamed("source", "of")
-    planned = rows.join(plan, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    # Sources without words cost nothing, and are read once.
+    planned = rows.join(plan, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
+    planned = planned.fillna({"weight": 0.0, "passes": 1.0, "blocks": 1})
 
     whole = F.floor("passes").cast("int")
     repeated = planned.where("passes >= 1").withColumn("pass", F.explode(F.sequence(F.lit(0), whole - 1)))

@@ -29,7 +29,8 @@ def test_documents_without_their_own_id_are_judged_one_by_one(spark, scratch):
     spark.createDataFrame([(1, good[102])], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     copy = good[100].rsplit(" ", 1)[0] + " other"
     texts = [(None, good[100]), (None, bad), (None, copy), (5, good[101]), (5, bad), (None, good[102])]
-    docs = spark.createDataFrame([(i, t, "s") for i, t in texts], DOCS)
+    extra = ["_row", "row_", "_pass", "weight", "component_id", "predicted"]
+    docs = spark.createDataFrame([(i, t, "s", *range(6)) for i, t in texts], DOCS + "".join(f", {c} int" for c in extra))
     left = []
     for _, stage in corpus_pipeline.STAGES[:4]:
         docs = stage(spark, docs, scratch)
@@ -37,4 +38,5 @@ def test_documents_without_their_own_id_are_judged_one_by_one(spark, scratch):
     assert left[0] == sorted([good[100], copy, good[101], good[102]])
     assert len(left[1]) == 3 and {good[101], good[102]} < set(left[1])
     assert left[2] == left[3] == [t for t in left[1] if t != good[102]]
-    assert docs.columns == ["doc_id", "text", "source"]
+    assert docs.columns == ["doc_id", "text", "source", *extra]
+    assert {tuple(r)[3:] for r in docs.collect()} == {(0, 1, 2, 3, 4, 5)}

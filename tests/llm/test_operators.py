@@ -195,6 +195,12 @@ def test_mix_keeps_whole_passes_whole(spark):
     assert sorted(r.doc_id for r in rows) == list(range(107)) and {r.decided_by for r in rows} == {"sources"}
 
 
+def test_mix_keeps_sources_without_words(spark):
+    docs = [(0, "a few words", "a"), (1, "", "b"), (2, None, "b"), (3, " ", None)]
+    rows = mix_sources(spark.createDataFrame(docs, "doc_id long, text string, source string"), MixRule(entropy=0.9)).collect()
+    assert sorted((r.doc_id, r["pass"], r.weight) for r in rows) == [(0, 0, 1.0), (1, 0, 0.0), (2, 0, 0.0), (3, 0, 0.0)]
+
+
 def test_quality_learns_held_out_rows(spark):
     rng = random.Random(4)
     texts = [(i, _text(rng, 60) if i % 2 else "BUY!! " * 60) for i in range(200)]
