@@ -101,3 +101,54 @@ def running_count(
     offsets = totals.select(*keys, _BUCKET, F.coalesce(F.sum("__total").over(wk), F.lit(0)).alias("__offset"))
     joined = within.join(offsets, on=[*keys, _BUCKET], how="inner")
     return joined.select(*[F.col(c) for c in df.columns], (F.col("__offset") + F.col("__run")).alias(name))
+
+
+def running_max(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    name: str,
+    ts: str = "ts",
+    upto: int = 0,
+    bucket_ms: int = DEFAULT_BUCKET_MS,
+) -> DataFrame:
+    """Add ``name``: the greatest ``value`` of the key's rows up to this one; ``upto=-1`` leaves this one out.
+
+    ``order`` must begin with ``ts`` (non-NULL). NULL keys form a key of their own.
+    """
+    bucketed = df.withColumn(_BUCKET, F.call_function("div", F.col(ts), F.lit(bucket_ms)))
+    w = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, upto)
+    within = bucketed.select("*", F.max(value).over(w).alias("__within"))
+    tops = bucketed.groupBy(*keys, _BUCKET).agg(F.max(value).alias("__top"))
+    wk = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    before = tops.select(
+        *[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)], F.col(_BUCKET).alias("__b"), F.max("__top").over(wk).alias("__before")
+    )
+    same = F.col(_BUCKET) == F.col("__b")
+    for i, k in enumerate(keys):
+        same = same & F.col(k).eqNullSafe(F.col(f"__k{i}"))
+    joined = within.join(before, same)
+    return joined.select(*df.columns, F.greatest("__within", "__before").alias(name))
+
+
+def as_of(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+    name: str,
+    bucket_ms: int = DEFAULT_BUCKET_MS,
+) -> DataFrame:
+    """Add to each row of ``left`` the latest row of ``right`` with the same keys that is not after it.
+
+    ``name`` is a struct of that row's ``order`` and ``values`` columns, NULL if there is none. Rows are compared by ``order``, whose first
+    column is a non-NULL time; among equal ones the greatest ``values`` count. Both tables are sorted together in time buckets, so no pairs of rows
+    are formed, and a key that holds much of the data is spread over its buckets.
+    """
+    state = right.select(*keys, *order, F.struct(*order, *values).alias("__state"))
+    rows = left.select(*keys, *order, F.struct("*").alias("__row"))
+    both = state.unionByName(rows, allowMissingColumns=True).withColumn("__asks", F.col("__row").isNotNull())
+    found = running_max(both, keys, [*order, "__asks"], "__state", "__found", order[0], bucket_ms=bucket_ms)
+    return found.where("__asks").select("__row.*", F.col("__found").alias(name))
