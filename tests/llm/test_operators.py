@@ -10,7 +10,7 @@ import pytest
 
 from starload.llm.backoff import score_documents
 from starload.llm.boosted_trees import fit_trees
-from starload.llm.decontamination import leaked_items
+from starload.llm.decontamination import LeakRule, align, leaked_items
 from starload.llm.exact_duplicates import exact_duplicates
 from starload.llm.html_blocks import leaf_blocks
 from starload.llm.main_text import extract_main_text, fit_labeller
@@ -110,6 +110,25 @@ def test_leaks_are_found_when_edited(spark, texts):
     assert leaked_items(_docs(spark, docs), items.limit(0)).count() == 0
 
 
+def test_leaks_equal_aligning_every_pair(spark):
+    """Dense edits, short items, a phrase that all items share, and texts in which it stands many times."""
+    rng = random.Random(6)
+    phrase = "which of these answers is right".split()
+    items = [phrase[: rng.randint(0, 6)] + _text(rng, rng.randint(1, 30)).split() for _ in range(30)] + [["one"], ["two", "words"]]
+    docs = [_text(rng, 50).split() + phrase * 20 for _ in range(5)]
+    for item in items * 4:
+        copy, every = [], rng.randint(2, 5)
+        for n, word in enumerate(item):
+            copy += [[word], ["other"], [word, "added"], []][rng.randint(0, 3) if n % every == 1 else 0]
+        docs.append(_text(rng, rng.randint(1, 9)).split() + copy + _text(rng, rng.randint(1, 9)).split())
+    numbers = defaultdict(lambda: len(numbers))
+    coded = [[np.array([numbers[w] for w in text]) for text in texts] for texts in (docs, items)]
+    scores = {(d, i): align(item, doc, 0.5)[0] / len(item) for d, doc in enumerate(coded[0]) for i, item in enumerate(coded[1])}
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = leaked_items(_docs(spark, [(i, " ".join(t)) for i, t in enumerate(docs)]), table, LeakRule(least_words=1)).collect()
+    assert {(r.doc_id, r.item_id): r.score for r in found} == pytest.approx({k: v for k, v in scores.items() if v >= 0.5})
+
+
 def test_leaks_are_found_in_every_copy(spark):
     rng = random.Random(9)
     item = _text(rng, 40).split()
