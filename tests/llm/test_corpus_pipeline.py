@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from starload.llm.tables import store
 
 DOCS = "doc_id long, text string, source string"
 
@@ -33,7 +34,7 @@ def test_documents_without_their_own_id_are_judged_one_by_one(spark, scratch):
     docs = spark.createDataFrame([(i, t, "s", *range(6)) for i, t in texts], DOCS + "".join(f", {c} int" for c in extra))
     left = []
     for _, stage in corpus_pipeline.STAGES[:4]:
-        docs = stage(spark, docs, scratch)
+        docs = store(stage(spark, docs, scratch), "stage")
         left.append(sorted(r.text for r in docs.collect()))
     assert left[0] == sorted([good[100], copy, good[101], good[102]])
     assert len(left[1]) == 3 and {good[101], good[102]} < set(left[1])
