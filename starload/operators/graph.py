@@ -74,3 +74,27 @@ def pagerank(
     else:
         raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} iterations")
     return ranks.select("id", "rank")
+
+
+def _towards_least(links: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to its least one, then each node's smaller neighbours to the least of them."""
+    both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
+    larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+    least = larger.groupBy("a").agg(F.min("b").alias("low"))
+    smaller = larger.join(least, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return smaller.union(least.select("a", F.col("low").alias("b"))).where("a <> b").distinct()
+
+
+def components(links: DataFrame) -> DataFrame:
+    """``(node, component)`` for each node of ``links(a, b)``: the least node that it reaches.
+
+    Links may point either way, repeat or join a node with itself. The number of passes grows with the logarithm of the longest chain.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    links, before = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct().checkpoint(), None
+    while before != (now := links.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()):
+        links, before = _towards_least(links).checkpoint(), now
+    found = nodes.join(links, F.col("node") == F.col("a"), "left")
+    return found.select("node", F.coalesce("b", "node").alias("component"))

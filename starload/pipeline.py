@@ -344,20 +344,34 @@ def run(
     reset: bool = False,
     log_paths: Sequence[str] = schemas.LOG_JSON_PATHS,
     multiline: bool = False,
+    mode: str = "overwrite",
 ) -> RunResult:
     """Stage events then songs, then add what is new to the five tables; stop at the first failure.
 
-    The staging tables hold this run's files only; records staged twice would match twice. The five tables keep
+    The staging tables hold this run's files only, unless ``mode`` is ``append``; records staged twice match twice. The five tables keep
     their rows, and absent ones are created. ``reset`` empties all tables first. ``log_paths`` and ``multiline`` are
     those of ``stage_events``.
     """
     result = RunResult()
     steps: list[tuple[str, Callable[[], object]]] = [
         ("tables", wh.reset if reset else wh.create_missing),
-        ("staging_events", lambda: stage_events(wh, log_folder, "overwrite", log_paths, multiline)),
-        ("staging_songs", lambda: stage_songs(wh, song_folder, relative_to, mode="overwrite", max_errors=max_errors)),
+        ("staging_events", lambda: stage_events(wh, log_folder, mode, log_paths, multiline)),
+        ("staging_songs", lambda: stage_songs(wh, song_folder, relative_to, mode=mode, max_errors=max_errors)),
     ]
-    steps += [(name, (lambda n=name: result.appended.__setitem__(n, load_table(wh, n)))) for name in LOADS]
+    return _run_steps(steps + _load_steps(wh, result), result)
+
+
+def run_loads(wh: Warehouse) -> RunResult:
+    """Add to the five tables what is new in staging as it is, for instance after bad input was mended."""
+    result = RunResult()
+    return _run_steps([("tables", wh.create_missing), *_load_steps(wh, result)], result)
+
+
+def _load_steps(wh: Warehouse, result: RunResult) -> list[tuple[str, Callable[[], object]]]:
+    return [(name, (lambda n=name: result.appended.__setitem__(n, load_table(wh, n)))) for name in LOADS]
+
+
+def _run_steps(steps: list[tuple[str, Callable[[], object]]], result: RunResult) -> RunResult:
     for name, step in steps:
         try:
             step()
@@ -374,24 +388,35 @@ def read_json_paths(spark: SparkSession, file: str) -> list[str]:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     parser = argparse.ArgumentParser(description=__doc__.split("\n\n")[0])
-    parser.add_argument("--log-data", required=True, help="folder of activity-log JSON files")
-    parser.add_argument("--song-data", required=True, help="folder of song JSON files")
+    parser.add_argument("--log-data", help="folder of activity-log JSON files")
+    parser.add_argument("--song-data", help="folder of song JSON files")
     parser.add_argument("--warehouse", required=True, help="root folder of the warehouse tables")
     parser.add_argument("--database", default="starload", help="catalog database of the tables")
     parser.add_argument("--max-errors", type=int, default=schemas.SONG_ERROR_BUDGET)
     parser.add_argument("--log-json-paths", help="file mapping log keys to columns: {\"jsonpaths\": [...]}")
     parser.add_argument("--multiline", action="store_true", help="log records may go over several lines")
     parser.add_argument("--reset", action="store_true", help="empty all tables before the load")
+    parser.add_argument("--append", action="store_true", help="keep what the staging tables hold")
+    parser.add_argument("--only", choices=("tables", "loads"), help="create the absent tables, or fill the five tables from staging, and stop")
     args = parser.parse_args(argv)
+    if not args.only and not (args.log_data and args.song_data):
+        parser.error("--log-data and --song-data are required, unless --only is given")
     if spark is None:
         from starload.session import build_session
 
         spark = build_session("starload-pipeline")
     wh = Warehouse(spark, args.warehouse, args.database)
     paths = read_json_paths(spark, args.log_json_paths) if args.log_json_paths else schemas.LOG_JSON_PATHS
-    result = run(
-        wh, args.log_data, args.song_data, max_errors=args.max_errors, reset=args.reset, log_paths=paths, multiline=args.multiline
-    )
+    if args.only:
+        if args.reset:
+            wh.reset()
+        wh.create_missing()
+        result = run_loads(wh) if args.only == "loads" else RunResult()
+    else:
+        result = run(
+            wh, args.log_data, args.song_data, max_errors=args.max_errors, reset=args.reset, log_paths=paths, multiline=args.multiline,
+            mode="append" if args.append else "overwrite",
+        )
     for row in wh.row_counts().collect():
         print(f"{row.table_name}\t{row.row_count}")
     if not result.ok:

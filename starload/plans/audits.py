@@ -63,9 +63,9 @@ def write_by_event_date(events: DataFrame, path: str, partitions: int | None = N
     return written.groupBy("event_date").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def events_by_day_layout(spark: SparkSession, folder: str) -> DataFrame:
-    """The activity log rewritten into date partitions; one row per partition with its row count."""
-    return write_by_event_date(listen_events(spark, folder), work_dir(spark, "events_by_day"))
+def events_by_day_layout(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The activity log rewritten into date partitions under ``target`` (by default a new folder); one row per partition with its row count."""
+    return write_by_event_date(listen_events(spark, folder), target or work_dir(spark, "events_by_day"))
 
 
 # Declared keys of the loaded tables audited by ``duplicate_key_audit``.

@@ -231,3 +231,19 @@ def test_repeated_delivery_stages_its_files_once(wh, scratch, monkeypatch):
         pipeline.load_delivery(wh, logs, songs)
     assert pipeline.load_delivery(wh, logs, songs)["songplays"] == 1
     assert wh.count("staging_events") == wh.count("staging_songs") == wh.count("songplays") == 1
+
+
+def test_command_line_creates_appends_and_loads(wh, scratch, spark, capsys):
+    def call(*options):
+        assert pipeline.main(["--warehouse", wh.root, "--database", wh.database, *options], spark) == 0
+        return dict(line.split("\t") for line in capsys.readouterr().out.splitlines())
+
+    assert set(call("--only", "tables").values()) == {"0"}
+    songs = _write(f"{scratch}/songs", "a", [_song(1)])
+    first, second = (_write(f"{scratch}/log{n}", "a", [_play(1, n)]) for n in (1, 2))
+    call("--log-data", first, "--song-data", songs)
+    assert call("--log-data", second, "--song-data", _write(f"{scratch}/none", "a", [""]), "--append")["staging_events"] == "2"
+    wh.overwrite("songplays", wh.table("songplays").limit(0))
+    assert call("--only", "loads")["songplays"] == "2"
+    with pytest.raises(SystemExit):
+        call()
