@@ -9,6 +9,7 @@ from starload.operators.sequences import as_of, running_max
 from starload.operators.star import plays
 from starload.pipeline import parse_log_lines
 from starload.plans.common import listen_events, play_rows, with_not_null
+from starload.session import ensure_checkpoint_dir
 from starload.sources.json_files import BLANK
 from starload.sources.json_load import ERROR
 from starload.sources.tables import read_table
@@ -31,6 +32,9 @@ def play_levels_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Newly delivered plays with their logged subscription level and the one in force by the staged history, to check before billing."""
     lines = read_table(spark, folder, "log_lines")
     parsed = parse_log_lines(lines.where(~F.col("line").rlike(BLANK)))
+    # Written before it is filtered, since each filter on parsed columns would parse the lines again.
+    ensure_checkpoint_dir(spark)
+    parsed = parsed.select("user_id", "session_id", "ts", "level", "page", ERROR).checkpoint()
     return play_levels_as_of_history(parsed.where(F.col(ERROR).isNull()), listen_events(spark, folder))
 
 
