@@ -37,6 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starload import schemas
 from starload.operators import star
 from starload.operators.merge import merge_songs
+from starload.operators.recordings import one_row_per_play, recordings
 from starload.plans.sessions import upsert_user_levels_of, user_level_history_of
 from starload.session import ensure_checkpoint_dir
 from starload.sources.json_files import read_json_lines, read_lines
@@ -305,6 +306,18 @@ def erase_cancelled_users(wh: Warehouse) -> DataFrame:
     return erased
 
 
+def restate_songplays(wh: Warehouse) -> DataFrame:
+    """Rewrite the fact so that it holds each play once, and return it.
+
+    Repeated log rows, repeated catalogue rows and songs issued again under another id multiply plays as they are loaded. Song ids belong
+    to one recording if ``staging_songs`` names them with the same title, artist and duration, also by way of a third id. Rows of one play
+    agree in all columns but ``songplay_id`` and ``artist_id``, with the recording in place of the song; NULLs are equal. The row with the
+    least ``songplay_id`` stays, and takes the least ``song_id`` of its recording. A song without a known twin is a recording of its own.
+    """
+    wh.overwrite("songplays", one_row_per_play(wh.table("songplays"), recordings(wh.table("staging_songs"))))
+    return wh.table("songplays")
+
+
 def populate(wh: Warehouse, tables: Sequence[str] = tuple(LOADS)) -> dict[str, int]:
     """Run the table loads in order, stopping at the first failure (which propagates)."""
     return {name: load_table(wh, name) for name in tables}
