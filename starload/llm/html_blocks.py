@@ -17,14 +17,18 @@ _WORD = re.compile(r"[a-z]{2,}")
 _CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 #: Elements whose content is never text of the page.
-_SILENT = frozenset("script style template noscript title textarea select svg iframe object math".split())
+_SILENT = frozenset("script style template noscript title textarea select svg iframe object annotation annotation-xml".split())
 #: Elements within a line of text: they neither begin nor end a block.
 _INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
-    "sub sup td th time tt u var wbr input button".split()
+    "sub sup td th time tt u var wbr input button "
+    "math menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup "
+    "msup mtable mtd mtext mtr munder munderover semantics".split()
 )
-_SPACED = frozenset("br td th img input button".split())
+_SPACED = frozenset("br td th img input button mtd".split())
 _VOID = frozenset("area base col embed hr link meta param source track".split())
+#: Deeper elements stand beside each other, as in browsers, so that deep nesting takes no more time than flat pages.
+_DEEPEST = 512
 
 
 @dataclass
@@ -48,6 +52,7 @@ def leaf_blocks(html: str | None) -> list[Block]:
     parts: list[str] = []
     links = linked = at = 0
     html = html or ""
+    last = html.rfind(">")
 
     def end_block() -> None:
         nonlocal linked
@@ -57,7 +62,7 @@ def leaf_blocks(html: str | None) -> list[Block]:
         parts.clear()
         linked = 0
 
-    while found := _TOKEN.match(html, at):
+    while at <= last and (found := _TOKEN.match(html, at)):
         at = found.end()
         tag = found[2] or found[5]
         if tag is None:
@@ -68,9 +73,11 @@ def leaf_blocks(html: str | None) -> list[Block]:
             continue
         tag, closing, rest = tag.lower(), bool(found[1] or found[4]), found[3] or found[6] or ""
         if tag in _SILENT:
-            if not closing and not rest.endswith("/"):
-                close = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)
-                at = close.end() if close else len(html)
+            # A slash ends only elements of drawings; scripts and the like go on to their closing tag.
+            if not closing and not (tag == "svg" and rest.endswith("/")):
+                close = re.compile(rf"</{tag}(?![^\s/>])", re.I).search(html, at)
+                at = html.find(">", close.end()) + 1 if close else 0
+                at = at or len(html)
         elif tag in _INLINE:
             if tag == "a":
                 links = 0 if closing else 1
@@ -86,7 +93,12 @@ def leaf_blocks(html: str | None) -> list[Block]:
             elif tag not in _VOID:
                 if stack[-1][0] == "p" or (tag == stack[-1][0] and tag in ("li", "tr", "dt", "dd")):
                     stack.pop()
+                elif len(stack) > _DEEPEST:
+                    stack.pop()
                 stack.append((tag, stack[-1][1] | {f"<{tag}>"} | _names(rest)))
+    # No tag is complete after the last ">".
+    parts.append(html[at:].partition("<!--")[0])
+    linked += len(parts[-1]) if links else 0
     end_block()
     return out
 

@@ -7,9 +7,9 @@ one of the rest. Pages are made by filling the blocks with invented words.
 from __future__ import annotations
 
 import random
+from collections.abc import Sequence
 
 LAYOUTS = (
-    "<nav><ul>~li*~li*~li*</ul></nav><div class='ad'>~</div><article>+h1+p*+p*+p*</article><footer>~</footer>",
     "<header>~h1~p</header><nav>~a*</nav><main><article>+h1+p*+h2+p*<ul>+li*</ul></article></main><footer>~p~p</footer>",
     "<header class='site-header'>~div</header><main>+h1+p*+p*+blockquote+p*</main><aside class='sidebar'>~h3~li*~p</aside><footer>~</footer>",
     "<div id='menu'>~li*</div><div id='content'>+h1+p*+p*</div><div id='comments'>~h3~p*~p*~p*</div><div id='footer'>~</div>",
@@ -31,11 +31,11 @@ def _words(rng: random.Random, count: int) -> str:
     return " ".join("".join(rng.choices(_SYLLABLES, k=rng.randint(1, 4))) for _ in range(count))
 
 
-def labelled_pages(count: int = 420, seed: int = 5) -> list[tuple[str, list[str]]]:
+def labelled_pages(count: int = 420, seed: int = 5, layouts: Sequence[str] = LAYOUTS) -> list[tuple[str, list[str]]]:
     """Pages as their html and the list of their blocks of main text."""
     rng, out = random.Random(seed), []
     for number in range(count):
-        html, main, layout, at = ["<html><body>"], [], LAYOUTS[number % len(LAYOUTS)], 0
+        html, main, layout, at = ["<html><body>"], [], layouts[number % len(layouts)], 0
         while at < len(layout):
             if layout[at] not in "+~":
                 html.append(layout[at])

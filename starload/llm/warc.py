@@ -8,7 +8,9 @@ them in order, checks the total length, and decodes the chunked transfer coding
 
 from __future__ import annotations
 
+import base64
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -21,6 +23,9 @@ from starload.llm.tables import read, store
 from starload.session import work_dir
 
 _READ = 1 << 20
+_CHUNK = re.compile(rb"[0-9a-fA-F]+[ \t]*(?:;[^\r\n]*)?\r\n")
+#: Types of records that are captures of pages. Requests, crawl notes and the like are passed over.
+_CAPTURES = ("response", "revisit", "resource")
 
 
 def chunked(body: bytes, size: int = 4096) -> bytes:
@@ -44,11 +49,33 @@ def unchunked(data: bytes) -> bytes:
         at = end + 4 + size
 
 
-def http_payload(message: bytes) -> bytes:
-    """The decoded body of an HTTP response."""
-    head, _, body = message.partition(b"\r\n\r\n")
+def record_payload(block: bytes, digest: str | None = None) -> bytes:
+    """What a record captured, checked against its digest: the decoded body of an HTTP response, or else the whole block.
+
+    Some archives keep the header of the chunked coding but hold the body decoded, and some take digests of the coded body. So the body
+    is taken as it is if it isn't chunked, and either form may match the digest.
+    """
+    head, _, body = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
     fields = {k.strip().lower(): v.strip().lower() for k, _, v in (x.partition(b":") for x in head.split(b"\r\n")[1:])}
-    return unchunked(body) if fields.get(b"transfer-encoding") == b"chunked" else body
+    payload = body
+    if fields.get(b"transfer-encoding") == b"chunked" and _CHUNK.match(body):
+        payload = unchunked(body)
+    if digest and not matches(payload, digest) and not matches(body, digest):
+        raise ValueError("a payload does not match its digest")
+    return payload
+
+
+def matches(payload: bytes, digest: str) -> bool:
+    """Whether a labelled digest (``sha1:...``), in hexadecimal or base 32, is that of the payload.
+
+    Digests by an unknown algorithm can't be checked and count as right. A digest without a label is a SHA-256.
+    """
+    label, _, value = digest.rpartition(":")
+    name = label.lower().replace("-", "") or "sha256"
+    if name not in ("md5", "sha1", "sha256", "sha384", "sha512"):
+        return True
+    found = hashlib.new(name, payload).digest()
+    return value.lower() == found.hex() or value.upper().rstrip("=") == base64.b32encode(found).decode().rstrip("=")
 
 
 def _member(fields: dict[str, object], block: bytes) -> bytes:
@@ -150,8 +177,8 @@ def read_members(uri: str) -> Iterator[tuple[dict[str, str], bytes]]:
                 parts.append(unpacker.decompress(data))
                 data = unpacker.unused_data
             head, _, rest = b"".join(parts).partition(b"\r\n\r\n")
-            lines = (line.partition(":") for line in head.decode().split("\r\n")[1:])
-            fields = {name.lower(): value.strip() for name, _, value in lines}
+            lines = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+            fields = {name.strip().lower(): value.strip() for name, _, value in lines}
             yield fields, rest[: int(fields["content-length"])]
 
 
@@ -174,6 +201,8 @@ def _read_records(archives: DataFrame, segmented: bool) -> DataFrame:
                 for fields, block in read_members(uri):
                     if ("warc-segment-number" in fields) != segmented:
                         continue
+                    if not segmented and fields["warc-type"] not in _CAPTURES:
+                        continue
                     page, total = fields.get("x-page-id"), fields.get("warc-segment-total-length")
                     rows.append(
                         {
@@ -200,38 +229,39 @@ def read_archives(archives: DataFrame) -> DataFrame:
     """All captures in the archives, whole: ``page_id``, ``url``, ``type``, ``digest`` and ``payload``.
 
     Only segmented records are shuffled. A record with a missing segment or a wrong total length raises an
-    error, as does a payload that does not match its digest. A revisit has no payload of its own.
+    error, as does a payload that does not match its digest. A revisit has no payload of its own. ``digest`` is a bare SHA-256, or has its
+    algorithm before it (``sha1:...``) where the archive uses another. Records that capture no page are left out.
     """
     columns = ["page_id", "url", "type", "digest"]
     parts = F.sort_array(F.collect_list(F.struct("number", "block", *columns, "total")))
+    whole = (F.size("parts") == F.col("last.number")) & (F.col("length") == F.col("last.total"))
     joined = (
         _read_records(archives, True)
         .groupBy("origin")
         .agg(parts.alias("parts"))
+        # A record that begins with a continuation lacks its first segment, which is an error.
+        .where(F.col("parts")[0]["type"].isin(*_CAPTURES, "continuation"))
         .select(
             *(F.col("parts")[0][c].alias(c) for c in columns),
-            F.element_at("parts", -1)["total"].alias("total"),
-            F.size("parts").alias("found"),
-            F.element_at("parts", -1)["number"].alias("last"),
-            F.aggregate("parts", F.lit(b""), lambda all, part: F.concat(all, part["block"])).alias("block"),
+            "parts",
+            F.element_at("parts", -1).alias("last"),
+            F.aggregate("parts", F.lit(0).cast("long"), lambda length, part: length + F.octet_length(part["block"])).alias("length"),
         )
         .withColumn(
-            "block",
-            F.when((F.col("found") == F.col("last")) & (F.octet_length("block") == F.col("total")), F.col("block")).otherwise(
-                F.raise_error(F.lit("a segmented record is incomplete")).cast("binary")
+            "blocks",
+            F.when(whole, F.col("parts.block")).otherwise(
+                F.raise_error(F.lit("a segmented record is incomplete")).cast("array<binary>")
             ),
         )
     )
-    messages = _read_records(archives, False).select(*columns, "block").union(joined.select(*columns, "block"))
+    single = _read_records(archives, False).select(*columns, F.array("block").alias("blocks"))
+    messages = single.union(joined.select(*columns, "blocks"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             payloads = []
-            for kind, digest, block in zip(*(batch[c].to_pylist() for c in ("type", "digest", "block")), strict=True):
-                payload = None if kind == "revisit" else http_payload(block)
-                if payload is not None and digest and hashlib.sha256(payload).hexdigest() != digest:
-                    raise ValueError("a payload does not match its digest")
-                payloads.append(payload)
+            for kind, digest, blocks in zip(*(batch[c].to_pylist() for c in ("type", "digest", "blocks")), strict=True):
+                payloads.append(None if kind == "revisit" else record_payload(b"".join(blocks), digest))
             yield pa.record_batch([*(batch[c] for c in columns), pa.array(payloads, pa.binary())], names=[*columns, "payload"])
 
     return messages.mapInArrow(decode, "page_id long, url string, type string, digest string, payload binary")
