@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.plans.common import listen_events
+from starload.sources.tables import read_table
 
 WEEK = 7 * 86_400_000
 UPGRADED = "Submit Upgrade"
@@ -90,3 +91,8 @@ def upgrade_propensity_of(events: DataFrame, user: str = "user_id", end: int | N
 def upgrade_propensity(spark: SparkSession, folder: str) -> DataFrame:
     """Likelihood of each free listener to submit an upgrade within the next seven days."""
     return upgrade_propensity_of(listen_events(spark, folder))
+
+
+def member_upgrade_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    """The same for the accounts of ``member_events``."""
+    return upgrade_propensity_of(read_table(spark, folder, "member_events"), "member_id")
