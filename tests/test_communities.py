@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from starload.operators.graph import components
-from starload.plans.communities import artist_co_listen_components_of
+from starload.plans.communities import _linked_to_hubs, artist_co_listen_components_of
 
 
 def _plain(nodes, links):
@@ -38,3 +38,10 @@ def test_communities_equal_counting_all_pairs(spark, keen):
     events = spark.createDataFrame(rows, "user_id int, artist string, page string")
     got = {(r.artist, r.component, r.component_size) for r in artist_co_listen_components_of(events, keen, slice_size=7).collect()}
     assert got == {(a, root[a], sum(r == root[a] for r in root.values())) for a in artists} and len(set(root.values())) > 3
+
+
+def test_artists_are_compared_with_the_most_heard_ones(spark):
+    # Plays made up for the test: every artist but "rare" shares three listeners with "hit".
+    heard = [(u, a) for u in range(4) for a in ("hit", "b", "c")] + [(u, "rare") for u in (0, 1, 9)]
+    links = _linked_to_hubs(spark.createDataFrame(heard, "user_id int, artist string"), ["hit"])
+    assert sorted(tuple(r) for r in links.collect()) == [("b", "hit"), ("c", "hit"), ("hit", "hit")]
