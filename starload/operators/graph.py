@@ -2,11 +2,12 @@
 
 ``r' = (1 - d) / N + d * (sum over in-edges of r(u) * w(u, v) / W(u) + D / N)``
 where ``W(u)`` is the total out-weight of ``u`` and ``D`` the rank held by
-nodes without out-edges, spread uniformly.  Edges (normalised once) are
-cached; each iteration joins them with the current ranks and aggregates by
-target.  Lineage is cut with a reliable checkpoint every few iterations,
-and the iteration stops once the largest relative change falls below the
-tolerance.
+nodes without out-edges, spread uniformly.  Nodes are numbered, since their
+ids may be long texts.  Edges (normalised once) are cached by their source,
+and ranks by their node; so an iteration, which joins them and aggregates by
+target, only moves one number for each target and task.  Lineage is cut with a
+reliable checkpoint every few iterations, and the iteration stops once the
+largest relative change falls below the tolerance.
 """
 
 from __future__ import annotations
@@ -35,17 +36,20 @@ def pagerank(
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
-    n = nodes.count()
-    out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
-    norm = (
-        edges.join(out_w, "src")
-        .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
-        .checkpoint(eager=True)
-    )
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    named = nodes.select("id", F.monotonically_increasing_id().alias("n")).checkpoint(eager=True)
+    n = named.count()
+    numbered = edges.join(named.select(F.col("id").alias("src"), F.col("n").alias("s")), "src").join(
+        named.select(F.col("id").alias("dst"), F.col("n").alias("d")), "dst"
+    ).select(F.col("s").alias("src"), F.col("d").alias("dst"), "weight").checkpoint(eager=True)
+    out_w = numbered.groupBy("src").agg(F.sum("weight").alias("out_w"))
+    norm = numbered.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
+    norm = norm.repartition(parts, "src").sortWithinPartitions("src").persist(StorageLevel.MEMORY_AND_DISK)
     has_out = out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
-    base = nodes.join(has_out, "id", "left").select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-    base = base.checkpoint(eager=True)
-    ranks = base.select("id", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
+    base = named.select(F.col("n").alias("id")).join(has_out, "id", "left").select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"))
+    base = base.repartition(parts, "id").sortWithinPartitions("id").persist(StorageLevel.MEMORY_AND_DISK)
+    norm.count(), base.count()
+    ranks = base.withColumn("rank", F.lit(1.0 / n))
     for i in range(1, max_iter + 1):
         # One number reaches the driver; a subquery here would repeat the lineage in every plan.
         dangling = F.lit(ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0])
@@ -57,10 +61,10 @@ def pagerank(
             (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + dangling / F.lit(n))).alias("rank"),
         )
         if i % checkpoint_every == 0:
-            new = new.checkpoint(eager=True)
-        else:
-            new = new.persist(StorageLevel.MEMORY_AND_DISK)
-            new.count()
+            # A checkpoint forgets how its rows are dealt out.
+            new = new.checkpoint(eager=True).repartition(parts, "id").sortWithinPartitions("id")
+        new = new.persist(StorageLevel.MEMORY_AND_DISK)
+        new.count()
         converged = False
         if i % check_every == 0:
             change = new.join(ranks.select("id", F.col("rank").alias("old")), "id").agg(
@@ -73,7 +77,9 @@ def pagerank(
             break
     else:
         raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} iterations")
-    return ranks.select("id", "rank")
+    norm.unpersist()
+    base.unpersist()
+    return named.join(ranks.select(F.col("id").alias("n"), "rank"), "n").select("id", "rank")
 
 
 def _towards_least(links: DataFrame) -> DataFrame:

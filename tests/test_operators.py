@@ -46,3 +46,11 @@ def test_pagerank_matches_linear_solve(spark):
     x = np.linalg.solve(np.eye(n) - 0.85 * p.T, np.full(n, 0.15 / n))
     for i in range(n):
         assert abs(got[i] - x[i]) / x[i] < 1e-6
+
+
+def test_pagerank_returns_text_ids(spark):
+    pairs = [("x" * 50 + str(i), "x" * 50 + str((i * 7 + 1) % 20), 1.0) for i in range(20)]
+    nodes = spark.createDataFrame([(src,) for src, _, _ in pairs], "id string")
+    ranks = pagerank(nodes, spark.createDataFrame(pairs, "src string, dst string, weight double"), tol=0.01)
+    assert {r.id for r in ranks.collect()} == {src for src, _, _ in pairs}
+    assert abs(sum(r["rank"] for r in ranks.collect()) - 1) < 1e-9
