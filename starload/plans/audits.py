@@ -14,7 +14,7 @@ from starload import schemas
 from starload.functions.timeparts import calendar_fields, extract_year, month_start, utc_date
 from starload.operators.guards import duplicate_keys
 from starload.operators.sequences import previous_values, running_count, sort_keys
-from starload.plans.common import is_play, listen_events
+from starload.plans.common import dealt_by_content, is_play, listen_events
 from starload.session import work_dir
 from starload.sources.tables import read_table
 
@@ -22,7 +22,7 @@ EVENT_COLUMNS = schemas.STAGING_EVENTS.columns
 
 
 def duplicate_event_rows_of(events: DataFrame) -> DataFrame:
-    counts = events.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    counts = dealt_by_content(events).groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     return counts.where(F.col("copies") >= 2)
 
 

@@ -19,6 +19,23 @@ def is_play() -> Column:
     return F.col("page") == PLAY_PAGE
 
 
+ROWS_AT_ONCE = 100_000
+
+
+def dealt_by(df: DataFrame, *columns: str) -> DataFrame:
+    """The same rows, dealt out by ``columns`` over more partitions the more rows there are."""
+    return df.repartition(df.count() // ROWS_AT_ONCE + 1, *columns)
+
+
+def dealt_by_content(df: DataFrame) -> DataFrame:
+    """The same rows, with equal ones in one partition.
+
+    Use it before comparing whole rows of which few repeat: each task holds its different rows in memory.
+    Floating-point columns do not decide the partition, since 0.0 equals -0.0.
+    """
+    return dealt_by(df, *[name for name, kind in df.dtypes if kind not in ("double", "float")])
+
+
 def play_rows(events: DataFrame, *not_null: str, distinct: bool = False) -> DataFrame:
     """Play events with the named columns non-NULL; ``distinct`` counts exact repeats once."""
     cond = is_play()
