@@ -33,7 +33,7 @@ def duplicate_event_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicate(events: DataFrame) -> DataFrame:
     """Distinct rows over all columns, NULL equal to NULL, text compared exactly."""
-    return events.distinct()
+    return dealt_by_content(events).distinct()
 
 
 def write_deduplicated(events: DataFrame, path: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Work on whole rows is spread over more tasks the more rows there are."""
 
 from starload.plans import common
-from starload.plans.audits import duplicate_event_rows_of
+from starload.plans.audits import deduplicate, duplicate_event_rows_of
 from starload.schemas import STAGING_EVENTS
 
 
@@ -14,5 +14,6 @@ def _events(spark, rows):
 def test_more_rows_are_compared_in_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(common, "ROWS_AT_ONCE", 10)
     events = _events(spark, [(1, n % 150, "Home", "free") for n in range(200)])
+    assert deduplicate(events).rdd.getNumPartitions() == 21
     assert duplicate_event_rows_of(events).rdd.getNumPartitions() == 21
-    assert duplicate_event_rows_of(events).count() == 50
+    assert deduplicate(events).count() == 150 and duplicate_event_rows_of(events).count() == 50
