@@ -15,7 +15,7 @@ from starload.functions.timeparts import calendar_fields, extract_year, month_st
 from starload.operators.guards import duplicate_keys
 from starload.operators.sequences import previous_values, running_count, sort_keys
 from starload.plans.common import dealt_by_content, is_play, listen_events
-from starload.session import work_dir
+from starload.session import ensure_checkpoint_dir, work_dir
 from starload.sources.tables import read_table
 
 EVENT_COLUMNS = schemas.STAGING_EVENTS.columns
@@ -170,7 +170,10 @@ def out_of_order_pairs(rows: DataFrame) -> DataFrame:
 
 
 def session_sequence_gaps_of(events: DataFrame) -> DataFrame:
-    rows = events.where(F.col("session_id").isNotNull() & F.col("item_in_session").isNotNull()).distinct()
+    ensure_checkpoint_dir(events.sparkSession)
+    rows = deduplicate(events.where(F.col("session_id").isNotNull() & F.col("item_in_session").isNotNull()))
+    # Whole rows are compared once; all further steps read these three columns.
+    rows = rows.select("session_id", "item_in_session", "ts").checkpoint()
     stats = rows.groupBy("session_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.max("item_in_session").alias("max_item"),
