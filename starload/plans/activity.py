@@ -21,6 +21,7 @@ from starload.functions.timeparts import (
 )
 from starload.operators.ranking import top_with_ties
 from starload.plans.common import (
+    dealt_by,
     is_play,
     listen_events,
     paid_first_level,
@@ -205,6 +206,9 @@ def session_summary(spark: SparkSession, folder: str) -> DataFrame:
     return session_summary_of(listen_events(spark, folder))
 
 
+CHURN_SLICES = 64
+
+
 def churned_users_of(events: DataFrame) -> DataFrame:
     known = with_not_null(events, "user_id", "ts")
     churn = (
@@ -212,7 +216,10 @@ def churned_users_of(events: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(F.min("ts").alias("churn_ts"))
     )
-    rows = known.join(churn, "user_id", "inner").distinct()
+    # A user may hold much of the log, so each one's rows are cut into slices.
+    slices = churn.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(CHURN_SLICES - 1))))
+    sliced = known.withColumn("slice", F.pmod(F.xxhash64("ts"), F.lit(CHURN_SLICES)).cast("int"))
+    rows = dealt_by(sliced, "user_id", "slice").join(slices, ["user_id", "slice"]).distinct()
     at_churn = F.when(F.col("ts") == F.col("churn_ts"), F.struct((F.col("level") == "paid"), F.col("level").alias("level")))
     return rows.groupBy("user_id", "churn_ts").agg(
         F.min("ts").alias("first_ts"),
