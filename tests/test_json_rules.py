@@ -2,6 +2,8 @@
 
 import json
 import os
+import sys
+import tracemalloc
 import uuid
 
 import pytest
@@ -11,7 +13,7 @@ from starload import pipeline, schemas
 from starload.operators import star
 from starload.operators.ranking import top_with_ties
 from starload.plans.audits import out_of_order_pairs
-from starload.sources.json_files import read_json_lines, read_lines
+from starload.sources.json_files import RECORDS_AT_ONCE, _objects, read_json_lines, read_lines
 from starload.streaming import ingest
 from starload.warehouse import Warehouse
 from tests.fixtures import EVENTS, event, events_df, songs_df, sorted_rows
@@ -132,3 +134,20 @@ def test_ties_at_the_cut_are_all_kept(spark):
     rows = [("a", 5), ("b", 5), ("c", 3), ("d", 3), ("e", 3), ("f", 1), ("g", None)]
     found = top_with_ties(spark.createDataFrame(rows, "name string, plays int"), "plays", 3)
     assert sorted_rows(found, "name", "rank") == [("a", 1), ("b", 1), ("c", 3), ("d", 3), ("e", 3)]
+
+
+def test_nested_records_are_cut_out_of_a_large_text_without_copying_it():
+    text = b'{"a": {"b": "}"},\n "c": 1}\n' * 100_000
+    tracemalloc.start()
+    lines = [line_no for line_no, _ in _objects(memoryview(text))]
+    held = tracemalloc.get_traced_memory()[1] - sys.getsizeof(lines)
+    tracemalloc.stop()
+    assert len(lines) == 100_000 and lines[-1] == 199_998 and held < 5_000_000
+
+
+def test_nested_records_keep_their_numbers_beyond_one_batch(spark, scratch):
+    count = 2 * RECORDS_AT_ONCE + 1
+    with open(f"{scratch}/many.json", "w") as file:
+        file.write('{"a":\n 1}\n' * count)
+    rows = read_json_lines(spark, scratch, multiline=True).orderBy("record_no").collect()
+    assert [(row.record_no, row.line_no) for row in rows] == [(n + 1, 2 * n + 1) for n in range(count)]
