@@ -151,3 +151,13 @@ def test_nested_records_keep_their_numbers_beyond_one_batch(spark, scratch):
         file.write('{"a":\n 1}\n' * count)
     rows = read_json_lines(spark, scratch, multiline=True).orderBy("record_no").collect()
     assert [(row.record_no, row.line_no) for row in rows] == [(n + 1, 2 * n + 1) for n in range(count)]
+
+
+def test_songs_from_many_small_files_are_staged_in_few(spark, scratch, wh):
+    os.mkdir(f"{scratch}/songs")
+    for n in range(100):
+        with open(f"{scratch}/songs/{n}.json", "w") as file:
+            json.dump({"song_id": f"SO{n}", "year": "bad" if n % 10 == 0 else n}, file)
+    pipeline.stage_songs(wh, f"{scratch}/songs")
+    assert (wh.count("staging_songs"), len(wh.table("staging_songs").inputFiles())) == (90, 1)
+    assert wh.count("staging_songs_rejects") == 10
