@@ -161,3 +161,16 @@ def test_songs_from_many_small_files_are_staged_in_few(spark, scratch, wh):
     pipeline.stage_songs(wh, f"{scratch}/songs")
     assert (wh.count("staging_songs"), len(wh.table("staging_songs").inputFiles())) == (90, 1)
     assert wh.count("staging_songs_rejects") == 10
+
+
+def test_streamed_small_files_are_read_by_few_tasks(spark, scratch):
+    folder = f"{scratch}/in"
+    for n in range(300):
+        _write(folder, f"{n}.json", json.dumps({"song_id": f"S{n}"}).encode())
+    out = [f"{scratch}/{name}" for name in ("staged", "bad", "checkpoint")]
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    ingest.stream_song_file_ingest(spark, folder, folder, *out)
+    staged = ingest.staged_result(spark, out[0], schemas.STAGING_SONGS)
+    assert staged.count() == 300
+    assert len(staged.inputFiles()) <= spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == before
