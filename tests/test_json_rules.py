@@ -13,7 +13,7 @@ from starload import pipeline, schemas
 from starload.operators import star
 from starload.operators.ranking import top_with_ties
 from starload.plans.audits import out_of_order_pairs
-from starload.sources.json_files import RECORDS_AT_ONCE, _objects, read_json_lines, read_lines
+from starload.sources.json_files import RECORDS_AT_ONCE, _objects, many_small_files, read_json_lines, read_lines
 from starload.streaming import ingest
 from starload.warehouse import Warehouse
 from tests.fixtures import EVENTS, event, events_df, songs_df, sorted_rows
@@ -174,3 +174,12 @@ def test_streamed_small_files_are_read_by_few_tasks(spark, scratch):
     assert staged.count() == 300
     assert len(staged.inputFiles()) <= spark.sparkContext.defaultParallelism
     assert spark.conf.get("spark.sql.files.openCostInBytes") == before
+
+
+def test_small_song_files_are_loaded_by_few_tasks(spark, scratch):
+    for n in range(300):
+        _write(f"{scratch}/in/{n % 40}", f"{n}.json", json.dumps({"song_id": f"S{n}"}).encode())
+    with many_small_files(spark):
+        lines = read_json_lines(spark, f"{scratch}/in")
+        assert lines.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+        assert lines.count() == 300
