@@ -20,14 +20,11 @@ def merge_songs(new_records: DataFrame, prior: DataFrame) -> DataFrame:
     For a song_id with several new records, the record from the greatest
     file_path wins, and within a file the last record.  Songs without new
     records keep their greatest prior (title, artist_id, year, duration),
-    NULL lowest.  ``source`` tells which side a row came from.
+    NULL lowest.  ``source`` tells which side a row came from.  Both sides are read once.
     """
-    new = new_records.where(F.col("song_id").isNotNull())
-    winners = new.groupBy("song_id").agg(
-        F.max(F.struct("file_path", "record_no", *SONG_ATTRS)).alias("w")
-    ).select("song_id", *[F.col(f"w.{c}").alias(c) for c in SONG_ATTRS], F.lit("new").alias("source"))
-    kept = prior.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(
-        F.max(F.struct(*SONG_ATTRS)).alias("p")
-    ).select("song_id", *[F.col(f"p.{c}").alias(c) for c in SONG_ATTRS], F.lit("prior").alias("source"))
-    untouched = kept.join(winners.select("song_id"), "song_id", "left_anti")
-    return winners.unionByName(untouched)
+    new = new_records.select("song_id", F.lit(True).alias("is_new"), "file_path", "record_no", *SONG_ATTRS)
+    old = prior.select("song_id", F.lit(False).alias("is_new"), *SONG_ATTRS)
+    records = new.unionByName(old, allowMissingColumns=True).where(F.col("song_id").isNotNull())
+    last = records.groupBy("song_id").agg(F.max(F.struct("is_new", "file_path", "record_no", *SONG_ATTRS)).alias("last"))
+    source = F.when(F.col("last.is_new"), "new").otherwise("prior")
+    return last.select("song_id", *[F.col(f"last.{c}").alias(c) for c in SONG_ATTRS], source.alias("source"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starload import pipeline, schemas
 from starload.operators import star
+from starload.operators.merge import merge_songs
 from starload.operators.ranking import top_with_ties
 from starload.plans.audits import out_of_order_pairs
 from starload.sources.json_files import RECORDS_AT_ONCE, _objects, many_small_files, read_json_lines, read_lines
@@ -183,3 +184,21 @@ def test_small_song_files_are_loaded_by_few_tasks(spark, scratch):
         lines = read_json_lines(spark, f"{scratch}/in")
         assert lines.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
         assert lines.count() == 300
+
+
+def test_merged_songs_are_read_once(spark):
+    new = spark.createDataFrame(
+        [("S1", "t2", "A", 1, 2.0, "b", 1), ("S1", "t1", "A", 1, 2.0, "a", 2), (None, "t", "A", 1, 2.0, "a", 3)],
+        "song_id string, title string, artist_id string, year int, duration double, file_path string, record_no int",
+    )
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    prior = spark.createDataFrame([("S1", "z", "A", 1, 2.0), ("S2", None, "A", 1, 2.0), ("S2", "y", "A", 1, 2.0)], new.schema[:5])
+    merged = merge_songs(new.mapInArrow(counted, new.schema), prior.select(*schemas.SONGS.columns))
+    assert sorted_rows(merged.select("song_id", "title", "source")) == [("S1", "t2", "new"), ("S2", "y", "prior")]
+    assert reads.value == 3
