@@ -177,6 +177,15 @@ def test_streamed_small_files_are_read_by_few_tasks(spark, scratch):
     assert spark.conf.get("spark.sql.files.openCostInBytes") == before
 
 
+def test_lines_of_one_streamed_log_file_are_parsed_by_all_cores(spark, scratch):
+    folder = _write(f"{scratch}/in", "a.json", b"\n".join(json.dumps({"ts": n}).encode() for n in range(400)))
+    out = [f"{scratch}/{name}" for name in ("staged", "bad", "checkpoint")]
+    ingest.stream_log_ingest(spark, folder, folder, *out)
+    staged = ingest.staged_result(spark, out[0])
+    assert sorted(row.ts for row in staged.select("ts").collect()) == list(range(400))
+    assert len(staged.inputFiles()) == spark.sparkContext.defaultParallelism
+
+
 def test_small_song_files_are_loaded_by_few_tasks(spark, scratch):
     for n in range(300):
         _write(f"{scratch}/in/{n % 40}", f"{n}.json", json.dumps({"song_id": f"S{n}"}).encode())
