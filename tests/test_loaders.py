@@ -139,3 +139,11 @@ def test_lines_are_read_at_any_depth(spark, scratch):
     _write(scratch, "log_data/x/y/z/deep.json", "{}\n{}\n")
     lines = read_json_lines(spark, os.path.join(scratch, "log_data"), relative_to=scratch)
     assert sorted_rows(lines, "file_path", "line_no") == [("log_data/x/y/z/deep.json", 1), ("log_data/x/y/z/deep.json", 2)]
+
+
+def test_each_mapped_text_is_taken_out_once(spark):
+    lines = spark.createDataFrame([('{"a": "1", "b": "x"}',)], "line string")
+    out = parse_records(lines, schemas.struct_type("a int, b string"), ["$['a']", "$['b']"])
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(f"['{key}']") for key in "ab"] == [1, 1]
+    assert [tuple(row) for row in out.select("a", "b", "_error").collect()] == [(1, "x", None)]
