@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starload.operators import star
 from starload.pipeline import stage_lines_with_quarantine
-from starload.session import ensure_checkpoint_dir
+from starload.session import ensure_checkpoint_dir, tables_sized_as_rows
 from starload.sources.json_files import read_text_files, relative_path, split_lines
 from starload.warehouse import Warehouse
 
@@ -33,13 +33,16 @@ def stage_delivery(wh: Warehouse, delivery: str, folder: str, relative_to: str)
     wh.append("delivered_files", listed, delivery)
     new = wh.batch("delivered_files", delivery).where("NOT is_copy").select("file_path")
     lines = split_lines(files.join(new, "file_path", "left_semi"), relative_to)
+    # A file is read by one task, but its lines are parsed on all cores.
+    lines = lines.repartition(wh.spark.sparkContext.defaultParallelism)
     stage_lines_with_quarantine(wh, lines, batch=delivery)
 
 
 def _append_songplays(wh: Warehouse, delivery: str) -> None:
     """Append the delivery's staged plays that match a staged song and that the fact lacks."""
     staged, songs = wh.batch("staging_events", delivery), wh.table("staging_songs")
-    wh.append("songplays", star.build_songplays(staged, songs, wh.without_batch("songplays", delivery)), delivery)
+    with tables_sized_as_rows(wh.spark):
+        wh.append("songplays", star.build_songplays(staged, songs, wh.without_batch("songplays", delivery)), delivery)
 
 
 def load_once(wh: Warehouse, delivery: str, folder: str, relative_to: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """Identity keys, bucketed ordered scans and PageRank against direct computations."""
 
+from pathlib import Path
+
 import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from starload.operators.graph import pagerank
 from starload.operators.identity import with_identity
 from starload.operators.sequences import previous_values, running_count, sort_keys
+from starload.session import settings, tables_sized_as_rows
 from tests.fixtures import sorted_rows
 
 
@@ -54,3 +57,18 @@ def test_pagerank_returns_text_ids(spark):
     ranks = pagerank(nodes, spark.createDataFrame(pairs, "src string, dst string, weight double"), tol=0.01)
     assert {r.id for r in ranks.collect()} == {src for src, _, _ in pairs}
     assert abs(sum(r["rank"] for r in ranks.collect()) - 1) < 1e-9
+
+
+def test_compressed_tables_are_not_broadcast_by_their_file_size(spark, scratch):
+    spark.range(200_000).select("id", F.lit("the same text in each row").alias("text")).coalesce(1).write.parquet(f"{scratch}/t")
+    size = sum(file.stat().st_size for file in Path(scratch, "t").glob("*.parquet"))
+
+    def broadcast() -> bool:
+        table = spark.read.parquet(f"{scratch}/t")
+        plan = table.join(table.withColumnRenamed("text", "other"), "id")._jdf.queryExecution().executedPlan()
+        return "BroadcastHashJoin" in plan.toString()
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(3 * size)}):
+        assert broadcast()
+        with tables_sized_as_rows(spark):
+            assert not broadcast()
