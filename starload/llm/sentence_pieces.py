@@ -13,10 +13,11 @@ import re
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import accumulate, chain
 from operator import add
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,6 +123,13 @@ def _slices(batch: pa.RecordBatch, column: str, most_bytes: int) -> Iterator[pa.
         yield batch.slice(start, rows)
 
 
+def _id_lists(ids: pa.ListArray) -> list[list[int]]:
+    """The lists of an array, empty for null. Its values are converted at once, since ``to_pylist`` takes them one by one."""
+    values = ids.flatten().to_numpy(zero_copy_only=False).tolist()
+    sizes = pc.fill_null(pc.list_value_length(ids), 0).to_pylist()
+    return [values[end - size : end] for size, end in zip(sizes, accumulate(sizes))]
+
+
 def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     """The ids of every whole text, without begin or end ids.
 
@@ -150,7 +158,7 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
         library = shared_encoder(model).library
         for batch in batches:
             for rows in _slices(batch, "ids", 4_000_000):
-                texts = library.decode([ids or [] for ids in rows["ids"].to_pylist()], num_threads=1)
+                texts = library.decode(_id_lists(rows["ids"]), num_threads=1)
                 yield pa.record_batch([*rows.columns, pa.array(texts, pa.string())], names=[*rows.schema.names, "text"])
 
     return encoded.mapInArrow(decode, schema)

@@ -7,10 +7,11 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starload.llm.column_clusters import ClusterRule, cluster_vectors
-from starload.llm.sentence_pieces import PieceEncoder, decode_pieces, encode_pieces
+from starload.llm.sentence_pieces import PieceEncoder, _id_lists, decode_pieces, encode_pieces
 from starload.llm.vector_codes import CodeRule, Nearest, compress_vectors
 
 COLUMNS = "vec_id long, label int, embedding array<float>, block long, cluster string, error string"
@@ -108,3 +109,8 @@ def test_piece_ids_equal_the_library(spark):
         f"Row(doc_id={i}, ids={ids}, agreed={ok}, text={text!r})" for i, ids, ok, text in want
     )
     assert encode_pieces(spark.createDataFrame([], "doc_id long, text string"), model).collect() == []
+
+
+def test_lists_of_ids_of_part_of_an_array():
+    ids = pa.array([[9], [1, 2], None, [], [3]], pa.list_(pa.int32()))
+    assert _id_lists(ids.slice(1)) == [[1, 2], [], [], [3]]
